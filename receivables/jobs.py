@@ -10,8 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from receivables.operators import delay_model as dm
+from receivables.operators import history as hist
 from receivables.operators import invoices as inv
+from receivables.operators import quality as qa
+from receivables.operators import rollups as ru
 from receivables.operators import staffing as stf
+from receivables.plans import run
+from receivables.plans import snapshots as snap
+from receivables.plans.bundle import read_back, write_bundle
+from receivables.session import new_work_dir
+from receivables.sources import validation as val
 from receivables.sources.tables import load_tables
 
 # Run time used when a job is given none: a Monday at the weekly run's hour.
@@ -73,3 +82,160 @@ def assistant_state_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def invalid_assignment_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return stf.invalid_assignment_intervals(t.assignments, t.services)
+
+
+# Weeks replayed by the weekly history jobs when none are given.
+REPLAY_FIRST_MONDAY = "2025-01-06"
+REPLAY_LAST_MONDAY = "2026-06-29"
+
+
+def invoice_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return inv.enrich_invoices(t.invoices, t.invoice_tags, t.payers, t.services)
+
+
+def status_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inv.status_match(load_tables(spark, tables_dir).invoices)
+
+
+def issue_year_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inv.issue_year_filter(load_tables(spark, tables_dir).invoices)
+
+
+def date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inv.date_parsing(load_tables(spark, tables_dir).invoices)
+
+
+def invoice_age(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    return inv.invoice_age(load_tables(spark, tables_dir).invoices, as_of)
+
+
+def student_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inv.student_names(load_tables(spark, tables_dir).services)
+
+
+def payment_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inv.payment_window(load_tables(spark, tables_dir).invoices)
+
+
+def duplicate_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.duplicate_invoice_rows(load_tables(spark, tables_dir).invoices)
+
+
+def orphan_invoice_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return qa.orphan_invoice_tags(t.invoice_tags, t.invoices)
+
+
+def _side_dataset(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a quarantine as a side dataset in a fresh work folder and read it back."""
+    path = f"{new_work_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dropped_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return _side_dataset(spark, "dropped_invoices", qa.dropped_invoices(t.invoices, t.payers, t.services))
+
+
+def date_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.date_text_profile(load_tables(spark, tables_dir).invoices)
+
+
+def unparsed_collection_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return _side_dataset(spark, "unparsed_collection_dates", qa.unparsed_collection_dates(t.invoices))
+
+
+def overdue_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.overdue_by_payer(t.invoices, t.payers, t.services, as_of)
+
+
+def overdue_tag_lists(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.overdue_tag_lists(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
+
+
+def collection_delay_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.collection_delay_by_payer(t.invoices, t.payers, t.services)
+
+
+def students_overdue_and_unstaffed(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.students_overdue_and_unstaffed(t.invoices, t.payers, t.services, t.assignments, as_of)
+
+
+def age_quantiles_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.age_quantiles_by_payer(t.invoices, t.payers, t.services, as_of)
+
+
+def distinct_students_pending_approx(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.distinct_students_pending_approx(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
+
+
+def payment_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.payment_delay_quantiles(t.invoices, t.payers, t.services)
+
+
+def payment_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return dm.payment_delay_model(t.invoices, t.payers, t.services)
+
+
+def overdue_history_weekly(
+    spark: SparkSession, tables_dir: str, first_monday=REPLAY_FIRST_MONDAY, last_monday=REPLAY_LAST_MONDAY
+) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return hist.overdue_history_weekly(t.invoices, t.invoice_tags, t.payers, t.services, first_monday, last_monday)
+
+
+def unstaffed_history_weekly(
+    spark: SparkSession, tables_dir: str, first_monday=REPLAY_FIRST_MONDAY, last_monday=REPLAY_LAST_MONDAY
+) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return hist.unstaffed_history_weekly(t.services, t.assignments, first_monday, last_monday)
+
+
+def extract_counts(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    return run.extract_counts(load_tables(spark, tables_dir), as_of)
+
+
+def publish_gate(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    return run.publish_gate(load_tables(spark, tables_dir), as_of)
+
+
+def source_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.source_schema_validation(val.read_raw_tables(spark, tables_dir))
+
+
+def weekly_receivables_run(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, root: str | None = None) -> DataFrame:
+    """The weekly job into ``root`` (a fresh folder under the checkpoint folder when not given)."""
+    raw = val.read_raw_tables(spark, tables_dir)
+    val.require_join_keys(raw)
+    out = root or new_work_dir(spark, "bundle")
+    return run.run_weekly(spark, load_tables(spark, tables_dir), as_of, out)
+
+
+def report_bundle_write(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, root: str | None = None) -> DataFrame:
+    """Write the five report datasets as a dated bundle and read them back."""
+    out = root or new_work_dir(spark, "bundle")
+    result = run.build_run(load_tables(spark, tables_dir), as_of)
+    write_bundle(spark, {n: result.reports[n] for n in run.BUNDLE_DATASETS}, out, as_of)
+    return read_back(spark, out, as_of, run.BUNDLE_DATASETS)
+
+
+def ageing_snapshot_append(
+    spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, history_path: str | None = None
+) -> DataFrame:
+    """Append the pending ageing at ``as_of`` to a run-date partitioned history table."""
+    path = history_path or f"{new_work_dir(spark, 'ageing_history')}/pending_ageing_history"
+    t = load_tables(spark, tables_dir)
+    return snap.append_ageing_snapshot(
+        inv.pending_ageing(t.invoices, t.invoice_tags, t.payers, t.services, as_of), path, as_of
+    )

@@ -298,3 +298,82 @@ def rejected_dates(
 
 def as_of_date(as_of) -> _dt.date:
     return D.to_datetime(as_of).date()
+
+
+def status_match(
+    invoices: DataFrame,
+    *,
+    pending_statuses: Iterable[str] = X.PENDING_STATUSES,
+    collected_statuses: Iterable[str] = X.COLLECTED_STATUSES,
+) -> DataFrame:
+    """One row per stored status spelling with its row count and status class.
+
+    The flags are computed after the grouping, once per distinct spelling,
+    so the collation runs on a handful of values instead of every row.
+    """
+    counts = invoices.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(
+        "status",
+        "rows",
+        F.coalesce(X.is_pending("status", pending_statuses), F.lit(False)).alias("is_pending"),
+        F.coalesce(X.is_collected("status", collected_statuses), F.lit(False)).alias("is_collected"),
+    )
+
+
+def issue_year_filter(invoices: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Invoice rows whose lenient issue date falls in ``years``, with that year."""
+    issued = D.lenient_date("issued_at", column_type(invoices, "issued_at"))
+    return invoices.where(D.in_years(issued, years)).select(
+        "invoice_key", F.year(issued).alias("issue_year")
+    )
+
+
+def date_parsing(invoices: DataFrame) -> DataFrame:
+    """Every reading of the three text dates of each invoice row."""
+    types = {c: column_type(invoices, c) for c in ("issued_at", "submitted_on", "paid_on")}
+    issued_type = types["issued_at"]
+    state = (
+        F.when(D.is_blank("issued_at", issued_type), F.lit("missing"))
+        .when(D.strict_date("issued_at", issued_type).isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("rejected"))
+    )
+    return invoices.select(
+        "invoice_key",
+        state.alias("issued_state"),
+        D.strict_date("issued_at", issued_type).alias("issued_on"),
+        F.year(D.lenient_date("issued_at", issued_type)).alias("issue_year"),
+        D.lenient_date("submitted_on", types["submitted_on"]).alias("submitted_date"),
+        D.lenient_date("paid_on", types["paid_on"]).alias("paid_date"),
+    )
+
+
+def invoice_age(invoices: DataFrame, as_of) -> DataFrame:
+    """Age in whole days at ``as_of`` of each invoice row with a strict issue date."""
+    issued_type = column_type(invoices, "issued_at")
+    strict = D.strict_date("issued_at", issued_type)
+    return invoices.where(strict.isNotNull()).select(
+        "invoice_key",
+        strict.alias("issued_on"),
+        D.issue_age_days("issued_at", issued_type, as_of).alias("age_days"),
+    )
+
+
+def payment_window(invoices: DataFrame, collected_within_days: int = COLLECTED_WITHIN_DAYS) -> DataFrame:
+    """Days from submission to payment for each invoice row with both lenient dates."""
+    sent = D.lenient_date("submitted_on", column_type(invoices, "submitted_on"))
+    paid = D.lenient_date("paid_on", column_type(invoices, "paid_on"))
+    days = D.calendar_days(sent, paid)
+    return invoices.where(sent.isNotNull() & paid.isNotNull()).select(
+        "invoice_key",
+        days.alias("days_to_payment"),
+        days.between(0, int(collected_within_days)).alias("within_window"),
+    )
+
+
+def student_names(services: DataFrame, null_name: str = X.NULL_NAME) -> DataFrame:
+    """Both display forms of each service's student name."""
+    return services.select(
+        "service_id",
+        X.display_name(F.col("last_name"), F.col("first_name"), null_name).alias("student_display"),
+        X.full_name(F.col("last_name"), F.col("first_name")).alias("student_full"),
+    )
