@@ -147,10 +147,15 @@ def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) ->
         )
         .select("service_id", "started_on", F.coalesce("ended_on", open_end).alias("end_on"))
     )
+    # Repeated rows are collapsed (and counted) first, so the order below is
+    # total within a service and every window pass sees the rows alike.
+    distinct_covers = usable.groupBy("service_id", "started_on", "end_on").agg(
+        F.count(F.lit(1)).alias("repeats")
+    )
     ordered = Window.partitionBy("service_id").orderBy("started_on", "end_on")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = usable.withColumn("reach", F.max("end_on").over(before)).withColumn(
+    marked = distinct_covers.withColumn("reach", F.max("end_on").over(before)).withColumn(
         "starts_period",
         (F.col("reach").isNull() | (F.datediff("started_on", "reach") > 1)).cast("int"),
     )
@@ -158,7 +163,7 @@ def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) ->
     periods = numbered.groupBy("service_id", "period").agg(
         F.min("started_on").alias("covered_from"),
         F.max("end_on").alias("covered_to"),
-        F.count(F.lit(1)).alias("assignment_rows"),
+        F.sum("repeats").alias("assignment_rows"),
     )
     return periods.select(
         "service_id",
