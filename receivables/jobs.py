@@ -22,6 +22,8 @@ from receivables.plans.bundle import read_back, write_bundle
 from receivables.session import new_work_dir
 from receivables.sources import validation as val
 from receivables.sources.tables import load_tables
+from receivables.streaming import reports as streams
+from receivables.streaming.reports import StreamPaths
 
 # Run time used when a job is given none: a Monday at the weekly run's hour.
 REPLAY_AS_OF = "2026-03-02 11:00:00"
@@ -239,3 +241,40 @@ def ageing_snapshot_append(
     return snap.append_ageing_snapshot(
         inv.pending_ageing(t.invoices, t.invoice_tags, t.payers, t.services, as_of), path, as_of
     )
+
+
+def _stream_paths(spark: SparkSession, name: str, side: bool = False) -> StreamPaths:
+    root = new_work_dir(spark, name)
+    return StreamPaths(
+        output=f"{root}/output",
+        checkpoint=f"{root}/checkpoint",
+        side_output=f"{root}/rejected_dates" if side else None,
+        side_checkpoint=f"{root}/rejected_dates_checkpoint" if side else None,
+    )
+
+
+def overdue_invoices_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Stream the invoices table through the overdue report and return the sink's rows."""
+    t = load_tables(spark, tables_dir)
+    paths = _stream_paths(spark, "overdue_invoices_stream", side=True)
+    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parquet*")
+    streams.overdue_invoices_stream(source, t.invoice_tags, t.payers, t.services, as_of, paths)
+    return spark.read.parquet(paths.output)
+
+
+def collected_on_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the invoices table through the collected-on-time report and return the sink's rows."""
+    t = load_tables(spark, tables_dir)
+    paths = _stream_paths(spark, "collected_on_time_stream")
+    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parquet*")
+    streams.collected_on_time_stream(source, t.invoice_tags, t.payers, t.services, paths)
+    return spark.read.parquet(paths.output)
+
+
+def unstaffed_services_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Stream the assignments table into the keyed unstaffed-services table and return it in order."""
+    t = load_tables(spark, tables_dir)
+    paths = _stream_paths(spark, "unstaffed_services_stream")
+    source = streams.assignment_stream(spark, f"{tables_dir.rstrip('/')}/assignments.parquet*")
+    streams.unstaffed_services_stream(source, t.services, as_of, paths)
+    return streams.read_unstaffed_table(spark, paths.output)
