@@ -21,10 +21,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Shapes of a date written as text: four-digit year, then month and day of
-# one or two digits, separated by hyphens. White space is the Java set.
-STRICT_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
-LENIENT_DATE_PATTERN = r"^[ \t\n\x0B\f\r]*(\d{4}-\d{1,2}-\d{1,2})"
+# Shapes of a date written as text: a four-digit year other than 0000, then
+# month and day of one or two digits, separated by hyphens. White space is the
+# Java set. Group 1 is the date text handed to the parser.
+STRICT_DATE_PATTERN = r"^((?!0000)\d{4}-\d{1,2}-\d{1,2})$"
+LENIENT_DATE_PATTERN = r"^[ \t\n\x0B\f\r]*((?!0000)\d{4}-\d{1,2}-\d{1,2})"
 DATE_FORMAT = "yyyy-M-d"
 
 SECONDS_PER_DAY = 86_400
@@ -34,10 +35,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _real_day(text: Column) -> Column:
-    """Parse already-shaped text; NULL for impossible days and year 0000."""
-    parsed = F.try_to_date(text, DATE_FORMAT)
-    return F.when(F.year(parsed) >= 1, parsed)
+def _real_day(shaped: Column) -> Column:
+    """Parse text already cut to the date shape; NULL for impossible days and for no text.
+
+    The pattern has ruled out year 0000, so one parse is the whole test.
+    """
+    return F.try_to_date(shaped, DATE_FORMAT)
 
 
 def _is_typed(dtype) -> bool:
@@ -52,16 +55,14 @@ def strict_date(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """
     if _is_typed(dtype):
         return _col(c).cast("date")
-    text = _col(c)
-    return F.when(text.rlike(STRICT_DATE_PATTERN), _real_day(text))
+    return _real_day(F.regexp_extract(_col(c), STRICT_DATE_PATTERN, 1))
 
 
 def lenient_date(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """The lenient date of a value, else NULL; typed columns are their own date."""
     if _is_typed(dtype):
         return _col(c).cast("date")
-    head = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 1)
-    return F.when(head != "", _real_day(head))
+    return _real_day(F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 1))
 
 
 def is_blank(c: Column | str, dtype: T.DataType | None = None) -> Column:
