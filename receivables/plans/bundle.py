@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,25 +63,41 @@ def write_bundle(
     *,
     fmt: str = "parquet",
     with_labels: bool = False,
+    parallel_writes: int = 5,
 ) -> str:
     """Write every dataset under the run-date folder of ``as_of``, then mark the bundle complete.
 
+    The datasets are independent, so up to ``parallel_writes`` write jobs are
+    submitted at once and share the cluster. The marker turns complete only
+    after every write has succeeded; any failure leaves it at 'writing'.
     Returns the run-date folder. CSV output (``fmt="csv"``) writes a header
     row; with ``with_labels`` the headers are the display labels.
     """
     folder = run_path(root, as_of)
     names = list(datasets)
     _write_marker(spark, folder, "writing", as_of, names)
-    for name in names:
+
+    def write(name: str) -> None:
         df = labelled(name, datasets[name]) if with_labels else datasets[name]
         writer = df.write.mode("overwrite")
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.format(fmt).save(f"{folder}/{name}")
+
+    run_concurrently([lambda n=n: write(n) for n in names], parallel_writes)
     _write_marker(spark, folder, "complete", as_of, names)
     return folder
 
 
+def run_concurrently(actions, max_parallel: int) -> list:
+    """Run independent Spark actions from a small thread pool; re-raises the first failure."""
+    if max_parallel <= 1 or len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def bundle_state(spark: SparkSession, root: str, as_of) -> str | None:
     """The marker state of the bundle at ``as_of`` ('writing' or 'complete'), or None if absent."""
     folder = run_path(root, as_of)

@@ -20,7 +20,7 @@ from receivables.functions import dates as D
 from receivables.functions import text as X
 from receivables.operators import invoices as inv
 from receivables.operators import staffing as stf
-from receivables.plans.bundle import write_bundle
+from receivables.plans.bundle import run_concurrently, write_bundle
 from receivables.schemas import (
     COLLECTED_COLUMNS,
     OVERDUE_COLUMNS,
@@ -159,9 +159,15 @@ def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, mate
         checkpoint_root(tables.invoices.sparkSession)
         classified = classified.checkpoint(eager=True)
     reports = _reports_from(classified, tables.services, tables.assignments, as_of, p)
-    counted = _counts(classified, p).first().asDict()
-    counted["unstaffed"] = reports["unstaffed_services"].count()
-    counted["rejected"] = reports["rejected_dates"].count()
+    invoice_counts, unstaffed, rejected = run_concurrently(
+        [
+            lambda: _counts(classified, p).first().asDict(),
+            lambda: reports["unstaffed_services"].count(),
+            lambda: reports["rejected_dates"].count(),
+        ],
+        3,
+    )
+    counted = {**invoice_counts, "unstaffed": unstaffed, "rejected": rejected}
     published = counted["overdue_rows"] > 0 or counted["collected"] > 0
     return RunResult(reports=reports, counts=counted, published=published)
 
