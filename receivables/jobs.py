@@ -278,3 +278,8 @@ def unstaffed_services_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY
     source = streams.assignment_stream(spark, f"{tables_dir.rstrip('/')}/assignments.parquet*")
     streams.unstaffed_services_stream(source, t.services, as_of, paths)
     return streams.read_unstaffed_table(spark, paths.output)
+
+
+def ageing_buckets_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.ageing_buckets_by_payer(t.invoices, t.payers, t.services, as_of)

@@ -179,10 +179,26 @@ def distinct_students_pending_approx(
     pending_statuses: Iterable[str] = X.PENDING_STATUSES,
     rsd: float = DISTINCT_RSD,
 ) -> DataFrame:
-    """Pending report rows per payer, exactly, and an estimate of their distinct students."""
-    rows = inv.pending_rows(invoices, invoice_tags, payers, services, as_of, pending_statuses=pending_statuses)
-    return rows.groupBy("payer_id").agg(
-        F.count(F.lit(1)).alias("exact_rows"),
+    """Pending report rows per payer, exactly, and an estimate of their distinct students.
+
+    A report row is an invoice row times its tag rows (at least one), so the
+    tags are counted per invoice and joined as one row per key instead of
+    being fanned out; the fan-out does not change which students appear.
+    """
+    issued_type = inv.column_type(invoices, "issued_at")
+    strict = D.strict_date("issued_at", issued_type)
+    rows = (
+        invoices.where(inv.pending_filter(pending_statuses) & strict.isNotNull())
+        .select("invoice_key", "payer_id", "service_id")
+        .join(broadcast_if_small(payers.select("payer_id")), "payer_id", "left_semi")
+        .join(services.select("service_id", "student_id"), "service_id", "inner")
+    )
+    tag_rows = invoice_tags.groupBy("invoice_key").agg(F.count(F.lit(1)).alias("tag_rows"))
+    fanned = rows.join(tag_rows, "invoice_key", "left").select(
+        "payer_id", "student_id", F.greatest(F.coalesce("tag_rows", F.lit(0)), F.lit(1)).alias("report_rows")
+    )
+    return fanned.groupBy("payer_id").agg(
+        F.sum("report_rows").cast("bigint").alias("exact_rows"),
         F.approx_count_distinct("student_id", rsd).alias("students"),
     )
 
@@ -266,3 +282,46 @@ def students_overdue_and_unstaffed(
     return overdue_per_student.join(unstaffed_per_student, "student_id", "inner").select(
         "student_id", "overdue_invoices", "unstaffed_services"
     )
+
+
+# Upper ends (inclusive, in days) of the ageing buckets; older invoices fall in the last one.
+AGEING_BUCKETS = (("0_30", 30), ("31_60", 60), ("61_90", 90))
+OLDEST_BUCKET = "over_90"
+
+
+def ageing_buckets_by_payer(
+    invoices: DataFrame,
+    payers: DataFrame,
+    services: DataFrame,
+    as_of,
+    *,
+    pending_statuses: Iterable[str] = X.PENDING_STATUSES,
+) -> DataFrame:
+    """Pending invoices and exact amounts per payer in the standard ageing buckets.
+
+    Each invoice counts once, in the bucket of its age at ``as_of``; an issue
+    date after ``as_of`` (a negative age) counts in the first bucket. NULL
+    amounts count as invoices but add nothing to the amounts.
+    """
+    per_invoice = pending_invoices_by_key(
+        invoices, payers, services, as_of,
+        years=None, overdue_after_days=inv.OVERDUE_AFTER_DAYS, pending_statuses=pending_statuses,
+    )
+    age = F.col("age_days")
+    aggs = [F.max("payer_name").alias("payer_name")]
+    lower = None
+    for name, upper in AGEING_BUCKETS:
+        in_bucket = (age <= upper) if lower is None else ((age > lower) & (age <= upper))
+        aggs += [
+            F.count_if(in_bucket).alias(f"invoices_{name}"),
+            F.sum(F.when(in_bucket, F.col("amount"))).cast("decimal(28,2)").alias(f"amount_{name}"),
+        ]
+        lower = upper
+    oldest = age > lower
+    aggs += [
+        F.count_if(oldest).alias(f"invoices_{OLDEST_BUCKET}"),
+        F.sum(F.when(oldest, F.col("amount"))).cast("decimal(28,2)").alias(f"amount_{OLDEST_BUCKET}"),
+        F.count(F.lit(1)).alias("pending_invoices"),
+        F.sum("amount").cast("decimal(28,2)").alias("pending_amount"),
+    ]
+    return per_invoice.groupBy("payer_id").agg(*aggs)

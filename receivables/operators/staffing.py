@@ -129,14 +129,41 @@ def unstaffed_services(
     return out.orderBy("gap_days", "service_id") if sort else out
 
 
+def _merge_covers(covers: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge covers (``started_on``, ``end_on``, ``repeats``) that overlap or touch, per ``keys``.
+
+    Gaps-and-islands: a running maximum of the end over earlier covers marks
+    where a new period starts (a start more than one day after it), and a
+    running sum of those marks numbers the periods. The order is total
+    because the covers of a key are distinct.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("started_on", "end_on")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = covers.withColumn("reach", F.max("end_on").over(before)).withColumn(
+        "starts_period",
+        (F.col("reach").isNull() | (F.datediff("started_on", "reach") > 1)).cast("int"),
+    )
+    numbered = marked.withColumn("period", F.sum("starts_period").over(upto))
+    return numbered.groupBy(*keys, "period").agg(
+        F.min("started_on").alias("started_on"),
+        F.max("end_on").alias("end_on"),
+        F.sum("repeats").alias("repeats"),
+    ).drop("period")
+
+
 def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) -> DataFrame:
     """Merge each service's assignments into maximal covered periods.
 
     A usable assignment has a start and no end before it; an open one covers
     every later day. Periods that overlap or touch (a start at most one day
-    after the running end) merge. Classic gaps-and-islands: a running maximum
-    of the end over earlier rows of the service marks where a new period
-    starts, and a running sum of those marks numbers the periods.
+    after the running end) merge.
+
+    Merging is associative, so it runs in two levels: first within each
+    service and start year, then across the already merged periods of the
+    service. A service with a very long history is thus spread over one task
+    per year, and the second level only sees a few periods per year.
+    Repeated rows are collapsed (and counted) before either level.
     """
     open_end = F.lit(OPEN_END).cast("date")
     usable = (
@@ -147,29 +174,14 @@ def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) ->
         )
         .select("service_id", "started_on", F.coalesce("ended_on", open_end).alias("end_on"))
     )
-    # Repeated rows are collapsed (and counted) first, so the order below is
-    # total within a service and every window pass sees the rows alike.
-    distinct_covers = usable.groupBy("service_id", "started_on", "end_on").agg(
-        F.count(F.lit(1)).alias("repeats")
-    )
-    ordered = Window.partitionBy("service_id").orderBy("started_on", "end_on")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = distinct_covers.withColumn("reach", F.max("end_on").over(before)).withColumn(
-        "starts_period",
-        (F.col("reach").isNull() | (F.datediff("started_on", "reach") > 1)).cast("int"),
-    )
-    numbered = marked.withColumn("period", F.sum("starts_period").over(upto))
-    periods = numbered.groupBy("service_id", "period").agg(
-        F.min("started_on").alias("covered_from"),
-        F.max("end_on").alias("covered_to"),
-        F.sum("repeats").alias("assignment_rows"),
-    )
+    covers = usable.groupBy("service_id", "started_on", "end_on").agg(F.count(F.lit(1)).alias("repeats"))
+    by_year = _merge_covers(covers.withColumn("start_year", F.year("started_on")), ["service_id", "start_year"])
+    periods = _merge_covers(by_year.drop("start_year"), ["service_id"])
     return periods.select(
         "service_id",
-        "covered_from",
-        F.when(F.col("covered_to") != open_end, F.col("covered_to")).alias("covered_to"),
-        F.col("assignment_rows").cast("bigint"),
+        F.col("started_on").alias("covered_from"),
+        F.when(F.col("end_on") != open_end, F.col("end_on")).alias("covered_to"),
+        F.col("repeats").cast("bigint").alias("assignment_rows"),
     )
 
 

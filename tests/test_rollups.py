@@ -104,3 +104,12 @@ def test_weekly_replays_match_running_each_week(spark, small_tables):
         assert got[as_of] == (rows.count(), rows.select("invoice_key").distinct().count())
         unstaffed = stf.unstaffed_services(t.services, t.assignments, as_of).collect()
         assert staffed[as_of] == (len(unstaffed), max((r["gap_days"] for r in unstaffed), default=None))
+
+
+def test_ageing_buckets(edge):
+    got = {r["payer_id"]: r for r in ru.ageing_buckets_by_payer(edge.invoices, edge.payers, edge.services, EDGE_AS_OF).collect()}
+    north, south = got[1], got[2]
+    # North: F-9 (-3 days), F-1 (46), F-2 (45), F-12 (274); South: F-3 (426), F-4 (421).
+    assert (north["invoices_0_30"], north["invoices_31_60"], north["invoices_61_90"], north["invoices_over_90"]) == (1, 2, 0, 1)
+    assert north["amount_31_60"] == Decimal("200.00") and north["amount_61_90"] is None
+    assert (south["invoices_over_90"], south["pending_invoices"], south["pending_amount"]) == (2, 2, Decimal("200.00"))

@@ -63,11 +63,11 @@ def _brute_force_periods(rows, known):
     return out
 
 
-day = st.dates(min_value=dt.date(2024, 1, 1), max_value=dt.date(2024, 3, 31))
+day = st.dates(min_value=dt.date(2023, 11, 1), max_value=dt.date(2024, 3, 31))
 assignment = st.tuples(st.integers(1, 4), st.one_of(st.none(), day), st.one_of(st.none(), day))
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=30, deadline=None)
 @given(rows=st.lists(assignment, max_size=25))
 def test_coverage_periods_match_brute_force(spark, rows):
     services = spark.createDataFrame([(i, i, "A", "B", "ESCOLAR", None, 1, None) for i in (1, 2, 3)], SERVICES)
