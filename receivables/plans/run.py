@@ -1,10 +1,10 @@
 """The weekly receivables run: all reports at one run time, counts, gate and bundle.
 
 The invoice reports share one enrichment. The run builds it once for the
-invoices any report can use (pending or collected statuses), cuts its
-lineage with a reliable checkpoint in the shared checkpoint folder, and
-derives every invoice report, every count and the publish decision from
-that single materialisation. Counts come from one aggregation pass, not one
+invoices any report can use (pending or collected statuses), writes it as a
+Parquet table in the shared checkpoint folder, and derives every invoice
+report, every count and the publish decision from that single
+materialisation. Counts come from one aggregation pass, not one
 action per report.
 """
 
@@ -27,7 +27,7 @@ from receivables.schemas import (
     PENDING_COLUMNS,
     REJECTED_COLUMNS,
 )
-from receivables.session import checkpoint_root
+from receivables.session import new_work_dir
 from receivables.sources.tables import Tables
 from receivables.sources.validation import require_join_keys
 
@@ -151,13 +151,21 @@ class RunResult:
 
 
 def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, materialise: bool = True) -> RunResult:
-    """Build every report at ``as_of``; with ``materialise`` the shared rows are checkpointed once."""
+    """Build every report at ``as_of``.
+
+    With ``materialise`` the shared enriched rows are written once as a
+    Parquet table in a fresh folder under the shared checkpoint folder, which
+    cuts the lineage (a lost executor never re-runs the joins) and lets each
+    report read only the columns it needs.
+    """
     p = params or ReportParams()
     require_join_keys(tables.as_dict())
     classified = _classified(tables, as_of, p)
     if materialise:
-        checkpoint_root(tables.invoices.sparkSession)
-        classified = classified.checkpoint(eager=True)
+        spark = tables.invoices.sparkSession
+        path = f"{new_work_dir(spark, 'weekly-run')}/classified"
+        classified.write.mode("overwrite").parquet(path)
+        classified = spark.read.parquet(path)
     reports = _reports_from(classified, tables.services, tables.assignments, as_of, p)
     invoice_counts, unstaffed, rejected = run_concurrently(
         [
