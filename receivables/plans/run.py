@@ -20,6 +20,7 @@ from receivables.functions import dates as D
 from receivables.functions import text as X
 from receivables.operators import invoices as inv
 from receivables.operators import staffing as stf
+from receivables.operators.joins import broadcast_if_small
 from receivables.plans.bundle import run_concurrently, write_bundle
 from receivables.schemas import (
     COLLECTED_COLUMNS,
@@ -180,15 +181,76 @@ def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, mate
     return RunResult(reports=reports, counts=counted, published=published)
 
 
+def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
+    """Invoice rows any count can use, each weighted by the report rows it yields.
+
+    An invoice row yields one report row per tag row, or one without tags, so
+    the tags are counted per invoice and joined as one row per key; nothing is
+    fanned out just to be counted.
+    """
+    invoices = tables.invoices
+    types = {c: inv.column_type(invoices, c) for c in ("issued_at", "submitted_on", "paid_on")}
+    pending = X.is_pending("status", p.pending_statuses)
+    collected = X.is_collected("status", p.collected_statuses)
+    known = (
+        invoices.where(pending | collected)
+        .join(broadcast_if_small(tables.payers.select("payer_id")), "payer_id", "left_semi")
+        .join(tables.services.select("service_id"), "service_id", "left_semi")
+    )
+    tag_rows = tables.invoice_tags.groupBy("invoice_key").agg(F.count(F.lit(1)).alias("tag_rows"))
+    strict = D.strict_date("issued_at", types["issued_at"])
+    lenient_issue = D.lenient_date("issued_at", types["issued_at"])
+    sent = D.lenient_date("submitted_on", types["submitted_on"])
+    paid = D.lenient_date("paid_on", types["paid_on"])
+    in_years = (lambda c: D.in_years(c, p.years)) if p.years is not None else (lambda c: c.isNotNull())
+    window = int(p.collected_within_days)
+    return known.join(tag_rows, "invoice_key", "left").select(
+        F.greatest(F.coalesce("tag_rows", F.lit(0)), F.lit(1)).alias("weight"),
+        F.coalesce(pending, F.lit(False)).alias("is_pending"),
+        F.coalesce(collected, F.lit(False)).alias("is_collected"),
+        strict.alias("issued_on"),
+        D.issue_age_days("issued_at", types["issued_at"], as_of).alias("age_days"),
+        F.coalesce(in_years(strict), F.lit(False)).alias("strict_in_years"),
+        F.coalesce(in_years(lenient_issue), F.lit(False)).alias("lenient_in_years"),
+        F.coalesce(
+            (F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, window))), F.lit(False)
+        ).alias("paid_in_window"),
+    )
+
+
+def _weighted_counts(weighted: DataFrame, p: ReportParams) -> DataFrame:
+    """The invoice-side report row counts in one aggregation over weighted rows."""
+    w = F.col("weight")
+    pending = F.col("is_pending")
+    strict_ok = F.col("issued_on").isNotNull()
+    overdue = pending & strict_ok & F.col("strict_in_years") & (F.col("age_days") > int(p.overdue_after_days))
+    collected = F.col("is_collected") & F.col("lenient_in_years") & F.col("paid_in_window")
+
+    def total(test):
+        return F.coalesce(F.sum(F.when(test, w)), F.lit(0)).cast("bigint")
+
+    return weighted.agg(
+        total(pending & F.col("lenient_in_years")).alias("pending_in_years"),
+        total(pending).alias("pending_all"),
+        total(overdue).alias("overdue_rows"),
+        total(collected).alias("collected"),
+    )
+
+
 def extract_counts(tables: Tables, as_of, params: ReportParams | None = None) -> DataFrame:
     """Row counts of the four extracts, where the weekly job takes them (one row)."""
     p = params or ReportParams()
-    classified = _classified(tables, as_of, p)
-    invoice_counts = _counts(classified, p).select("pending_in_years", "pending_all", "collected")
-    unstaffed = (
-        _reports_from(classified, tables.services, tables.assignments, as_of, p)["unstaffed_services"]
-        .agg(F.count(F.lit(1)).alias("unstaffed"))
+    invoice_counts = _weighted_counts(_weighted_rows(tables, as_of, p), p).select(
+        "pending_in_years", "pending_all", "collected"
     )
+    unstaffed = stf.unstaffed_services(
+        tables.services, tables.assignments, as_of,
+        unstaffed_after_days=p.unstaffed_after_days,
+        excluded_service_types=p.excluded_service_types,
+        active_state=p.active_state,
+        excluded_student_ids=p.excluded_student_ids,
+        sort=False,
+    ).agg(F.count(F.lit(1)).alias("unstaffed"))
     return _side_by_side(invoice_counts, unstaffed)
 
 
@@ -205,10 +267,10 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 def publish_gate(tables: Tables, as_of, params: ReportParams | None = None) -> DataFrame:
     """Whether the bundle is published: only when there are overdue or collected-on-time rows."""
     p = params or ReportParams()
-    counts = _counts(_classified(tables, as_of, p), p)
+    counts = _weighted_counts(_weighted_rows(tables, as_of, p), p)
     return counts.select(
-        F.col("overdue_rows").cast("bigint"),
-        F.col("collected").cast("bigint").alias("collected_rows"),
+        F.col("overdue_rows"),
+        F.col("collected").alias("collected_rows"),
         ((F.col("overdue_rows") > 0) | (F.col("collected") > 0)).alias("published"),
     )
 
