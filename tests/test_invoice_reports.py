@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import EDGE_AS_OF, make_tables, multiset
+from tests.edge import EDGE_AS_OF, make_tables, multiset
 from receivables.operators import invoices as inv
 
 

@@ -1,6 +1,6 @@
 """The physical plans stay JVM-side, avoid all-pairs joins and push what can be pushed."""
 
-from conftest import EDGE_AS_OF
+from tests.edge import EDGE_AS_OF
 from receivables import jobs
 
 

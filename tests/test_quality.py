@@ -1,7 +1,7 @@
 from collections import Counter
 from decimal import Decimal
 
-from conftest import EDGE_INVOICES, make_tables, multiset
+from tests.edge import EDGE_INVOICES, make_tables, multiset
 from receivables.operators import quality as qa
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import EDGE_AS_OF, EDGE_INVOICES, make_tables
+from tests.edge import EDGE_AS_OF, EDGE_INVOICES, make_tables
 from receivables.operators import history as hist
 from receivables.operators import invoices as inv
 from receivables.operators import rollups as ru

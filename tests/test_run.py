@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import EDGE_AS_OF, EDGE_INVOICES, make_tables, multiset
+from tests.edge import EDGE_AS_OF, EDGE_INVOICES, make_tables, multiset
 from receivables.operators import invoices as inv
 from receivables.plans import bundle, run, snapshots
 from receivables.session import new_work_dir

@@ -4,7 +4,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import EDGE_AS_OF, make_tables, multiset
+from tests.edge import EDGE_AS_OF, make_tables, multiset
 from receivables.operators import staffing as stf
 from receivables.schemas import ASSIGNMENTS, SERVICES
 

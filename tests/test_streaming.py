@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import EDGE_AS_OF, multiset
+from tests.edge import EDGE_AS_OF, multiset
 from receivables.operators import invoices as inv
 from receivables.operators import staffing as stf
 from receivables.session import new_work_dir
