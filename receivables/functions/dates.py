@@ -173,3 +173,26 @@ def in_years(date_col: Column | str, years) -> Column:
         part = (d >= F.lit(lo)) & (d < F.lit(hi))
         test = part if test is None else (test | part)
     return test
+
+
+def _year_bound(day: _dt.date, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DateType):
+        return F.lit(day)
+    kind = "timestamp_ntz" if isinstance(dtype, T.TimestampNTZType) else "timestamp"
+    return F.lit(day.isoformat() + " 00:00:00").cast(kind)
+
+
+def raw_in_years(c: Column | str, dtype: T.DataType | None, years) -> Column | None:
+    """A test on the column as stored that the Parquet scan can push down, or None for text.
+
+    Date and timestamp columns compare directly with the year boundaries, so
+    row groups outside the years are skipped; the exact test still follows.
+    """
+    if not _is_typed(dtype):
+        return None
+    value = _col(c)
+    test = None
+    for lo, hi in year_ranges(years):
+        part = (value >= _year_bound(lo, dtype)) & (value < _year_bound(hi, dtype))
+        test = part if test is None else (test | part)
+    return test if test is not None else F.lit(False)

@@ -172,7 +172,10 @@ def _overdue_rows(invoices, invoice_tags, payers, services, as_of, *, years, ove
     test = _pending_test(invoices, pending_statuses)
     if years is not None:
         test = test & D.in_years(strict, years)
-        prefix = _strict_year_prefix(years) if isinstance(issued_type, T.StringType) else None
+        if isinstance(issued_type, T.StringType):
+            prefix = _strict_year_prefix(years)
+        else:
+            prefix = D.raw_in_years("issued_at", issued_type, years)
         if prefix is not None:
             test = prefix & test
     test = test & (D.issue_age_days("issued_at", issued_type, as_of) > F.lit(int(overdue_after_days)))

@@ -41,3 +41,19 @@ def test_year_prefix_and_columns_reach_the_scan(spark, data_dir):
 def test_payers_are_broadcast_after_a_size_check(spark, data_dir):
     plan = _plan(jobs.pending_ageing(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_year_range_reaches_the_scan_for_typed_dates(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from receivables.operators import invoices as inv
+    from receivables.session import new_work_dir
+    from receivables.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    folder = new_work_dir(spark, "test-typed")
+    typed = t.invoices.withColumn("issued_at", F.try_to_date("issued_at", "yyyy-M-d"))
+    typed.write.parquet(folder)
+    df = inv.overdue_invoices(spark.read.parquet(folder), t.invoice_tags, t.payers, t.services, EDGE_AS_OF)
+    plan = _plan(df)
+    assert "GreaterThanOrEqual(issued_at,2025-01-01)" in plan and "LessThan(issued_at,2027-01-01)" in plan
