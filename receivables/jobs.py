@@ -283,3 +283,8 @@ def unstaffed_services_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY
 def ageing_buckets_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return ru.ageing_buckets_by_payer(t.invoices, t.payers, t.services, as_of)
+
+
+def collection_rate_by_issue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ru.collection_rate_by_issue_month(t.invoices, t.payers, t.services)

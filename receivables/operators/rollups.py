@@ -325,3 +325,54 @@ def ageing_buckets_by_payer(
         F.sum("amount").cast("decimal(28,2)").alias("pending_amount"),
     ]
     return per_invoice.groupBy("payer_id").agg(*aggs)
+
+
+def collection_rate_by_issue_month(
+    invoices: DataFrame,
+    payers: DataFrame,
+    services: DataFrame,
+    *,
+    collected_within_days: int = inv.COLLECTED_WITHIN_DAYS,
+    collected_statuses: Iterable[str] = X.COLLECTED_STATUSES,
+) -> DataFrame:
+    """Per payer and issue month: invoices issued, collected, and collected within the window.
+
+    Invoices count once, with a known payer and service and a lenient issue
+    date; the month is that date's first day. An invoice is collected when its
+    status is a collected one, and on time when its lenient payment date also
+    lies 0 to ``collected_within_days`` days after its lenient submission date.
+    """
+    types = {c: inv.column_type(invoices, c) for c in ("issued_at", "submitted_on", "paid_on")}
+    issued = D.lenient_date("issued_at", types["issued_at"])
+    sent = D.lenient_date("submitted_on", types["submitted_on"])
+    paid = D.lenient_date("paid_on", types["paid_on"])
+    window = int(collected_within_days)
+    collected = F.coalesce(inv.collected_filter(collected_statuses), F.lit(False))
+    on_time = collected & F.coalesce(paid.between(sent, F.date_add(sent, window)), F.lit(False))
+    rows = _known_invoices(invoices, payers, services, issued.isNotNull())
+    per_invoice = _one_row_per_invoice(
+        rows,
+        {
+            "payer_id": F.col("payer_id"),
+            "payer_name": F.col("payer_name"),
+            "issue_month": F.trunc(issued, "month"),
+            "amount": F.col("amount"),
+            "is_collected": collected,
+            "on_time": on_time,
+        },
+    )
+    return (
+        per_invoice.groupBy("payer_id", "issue_month")
+        .agg(
+            F.max("payer_name").alias("payer_name"),
+            F.count(F.lit(1)).alias("issued_invoices"),
+            F.sum("amount").cast("decimal(28,2)").alias("issued_amount"),
+            F.count_if(F.col("is_collected")).alias("collected_invoices"),
+            F.count_if(F.col("on_time")).alias("collected_on_time"),
+        )
+        .select(
+            "payer_id", "payer_name", "issue_month", "issued_invoices", "issued_amount",
+            "collected_invoices", "collected_on_time",
+            (F.col("collected_on_time") / F.col("issued_invoices")).alias("on_time_share"),
+        )
+    )

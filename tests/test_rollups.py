@@ -113,3 +113,15 @@ def test_ageing_buckets(edge):
     assert (north["invoices_0_30"], north["invoices_31_60"], north["invoices_61_90"], north["invoices_over_90"]) == (1, 2, 0, 1)
     assert north["amount_31_60"] == Decimal("200.00") and north["amount_61_90"] is None
     assert (south["invoices_over_90"], south["pending_invoices"], south["pending_amount"]) == (2, 2, Decimal("200.00"))
+
+
+def test_collection_rate_by_issue_month(edge):
+    import datetime as dt
+
+    rows = ru.collection_rate_by_issue_month(edge.invoices, edge.payers, edge.services).collect()
+    got = {(r["payer_id"], r["issue_month"]): r for r in rows}
+    march = got[(1, dt.date(2025, 3, 1))]
+    # North's March invoices: F-20, F-22 to F-25, F-27 collected; F-28 annulled; F-20 and F-27 on time.
+    assert (march["issued_invoices"], march["collected_invoices"], march["collected_on_time"]) == (7, 6, 2)
+    assert math.isclose(march["on_time_share"], 2 / 7)
+    assert got[(2, dt.date(2025, 3, 1))]["collected_on_time"] == 1
