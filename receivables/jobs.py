@@ -288,3 +288,7 @@ def ageing_buckets_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_A
 def collection_rate_by_issue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return ru.collection_rate_by_issue_month(t.invoices, t.payers, t.services)
+
+
+def status_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.status_spelling_suggestions(load_tables(spark, tables_dir).invoices)

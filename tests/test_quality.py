@@ -50,3 +50,15 @@ def test_unparsed_collection_dates(spark):
     t = make_tables(spark, invoices=rows)
     got = multiset(qa.unparsed_collection_dates(t.invoices))
     assert got == Counter({(1, "F-1", "submitted_on", "07/01/2025"): 1})
+
+
+def test_status_spelling_suggestions(spark):
+    statuses = ["PENDIENTE", "PENDIENTE ", "PENDIENTE ", "Cobrada  Total", "cobrada-parcial.", "ANULADA", None, "Pendiénte"]
+    rows = [(i, f"F-{i}", None, "2025-01-01", None, None, s, None, None, 1, 1) for i, s in enumerate(statuses)]
+    t = make_tables(spark, invoices=rows)
+    got = {r["status"]: (r["rows"], r["suggested_status"]) for r in qa.status_spelling_suggestions(t.invoices).collect()}
+    assert got == {
+        "PENDIENTE ": (2, "PENDIENTE"),
+        "Cobrada  Total": (1, "COBRADA TOTAL"),
+        "cobrada-parcial.": (1, "COBRADA PARCIAL"),
+    }
