@@ -9,7 +9,6 @@ tests below the joins, so only the matching invoices are shuffled.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -299,9 +298,6 @@ def rejected_dates(
     )
 
 
-def as_of_date(as_of) -> _dt.date:
-    return D.to_datetime(as_of).date()
-
 
 def status_match(
     invoices: DataFrame,

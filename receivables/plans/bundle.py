@@ -22,7 +22,6 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from receivables.functions.dates import to_datetime
@@ -128,6 +127,3 @@ def read_complete_bundle(spark: SparkSession, root: str, as_of, names) -> dict[s
         raise RuntimeError(f"bundle {run_path(root, as_of)} is incomplete")
     return {n: read_dataset(spark, root, as_of, n) for n in names}
 
-
-def with_run_date(df: DataFrame, as_of) -> DataFrame:
-    return df.withColumn("run_date", F.lit(to_datetime(as_of).date()))

@@ -1,5 +1,5 @@
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F

@@ -1,8 +1,6 @@
 import datetime as dt
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.edge import EDGE_AS_OF, EDGE_INVOICES, make_tables, multiset
 from receivables.operators import invoices as inv
