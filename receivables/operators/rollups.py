@@ -216,7 +216,7 @@ def overdue_tag_lists(
 ) -> DataFrame:
     """One row per overdue invoice with its distinct tags, sorted by code point.
 
-    Tag pairs are made distinct before they are listed, so a repeated tag row
+    Tag pairs are made distinct before they are joined, so a repeated tag row
     never grows a list; invoices without tags get an empty list.
     """
     issued_type = inv.column_type(invoices, "issued_at")
@@ -227,19 +227,15 @@ def overdue_tag_lists(
         test = test & D.in_years(strict, years)
     rows = _known_invoices(invoices, payers, services, test)
     per_invoice = _one_row_per_invoice(rows, {"invoice_no": F.col("invoice_no"), "age_days": age})
-    tag_lists = (
-        invoice_tags.where(F.col("tag").isNotNull())
-        .select("invoice_key", "tag")
-        .distinct()
-        .join(per_invoice.select("invoice_key"), "invoice_key", "left_semi")
-        .groupBy("invoice_key")
-        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    )
-    return per_invoice.join(tag_lists, "invoice_key", "left").select(
-        "invoice_key",
-        "invoice_no",
-        "age_days",
-        F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
+    tag_pairs = invoice_tags.where(F.col("tag").isNotNull()).select("invoice_key", "tag").distinct()
+    # The join leaves the rows hash-partitioned by invoice_key, so the list
+    # aggregation needs no further shuffle; collect_list skips the NULL tag
+    # of an untagged invoice, which leaves its list empty.
+    joined = per_invoice.join(tag_pairs, "invoice_key", "left")
+    return joined.groupBy("invoice_key").agg(
+        F.max("invoice_no").alias("invoice_no"),
+        F.max("age_days").alias("age_days"),
+        F.array_sort(F.collect_list("tag")).alias("tags"),
     )
 
 
