@@ -99,9 +99,7 @@ def submitted_pending(invoices, payers, services, *, pending_statuses=X.PENDING_
     """Pending invoices, each once, with a known payer and service and a readable submission date."""
     sent = D.lenient_date("submitted_on", inv.column_type(invoices, "submitted_on"))
     rows = R._known_invoices(invoices, payers, services, inv.pending_filter(pending_statuses) & sent.isNotNull())
-    return rows.groupBy("invoice_key").agg(
-        F.max("payer_id").alias("payer_id"), F.max(sent).alias("submitted_date")
-    )
+    return rows.select("invoice_key", "payer_id", sent.alias("submitted_date")).distinct()
 
 
 def payment_delay_model(

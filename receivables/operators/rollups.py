@@ -37,8 +37,13 @@ def _known_invoices(invoices: DataFrame, payers: DataFrame, services: DataFrame,
 
 
 def _one_row_per_invoice(rows: DataFrame, values: dict) -> DataFrame:
-    """Collapse repeated rows of an invoice; copies agree, so any aggregate picks the value."""
-    return rows.groupBy("invoice_key").agg(*[F.max(expr).alias(name) for name, expr in values.items()])
+    """Collapse repeated rows of an invoice.
+
+    Rows with one invoice_key are copies, so the key and its values are made
+    distinct together: a hash aggregation on fixed keys, combined map-side,
+    with no per-group string buffers.
+    """
+    return rows.select("invoice_key", *[expr.alias(name) for name, expr in values.items()]).distinct()
 
 
 def pending_invoices_by_key(invoices, payers, services, as_of, *, years, overdue_after_days, pending_statuses):
@@ -78,8 +83,7 @@ def overdue_by_payer(
         years=years, overdue_after_days=overdue_after_days, pending_statuses=pending_statuses,
     )
     overdue_amount = F.when(F.col("is_overdue"), F.col("amount"))
-    return per_invoice.groupBy("payer_id").agg(
-        F.max("payer_name").alias("payer_name"),
+    return per_invoice.groupBy("payer_id", "payer_name").agg(
         F.count(F.lit(1)).alias("pending_invoices"),
         F.sum("amount").cast("decimal(28,2)").alias("pending_amount"),
         F.count_if(F.col("is_overdue")).alias("overdue_invoices"),
@@ -139,8 +143,7 @@ def collection_delay_by_payer(
 ) -> DataFrame:
     """How fast each payer pays after submission, over its collected invoices, each once."""
     per_invoice = collected_delays_by_key(invoices, payers, services, collected_statuses=collected_statuses)
-    return per_invoice.groupBy("payer_id").agg(
-        F.max("payer_name").alias("payer_name"),
+    return per_invoice.groupBy("payer_id", "payer_name").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.count_if(F.col("days_to_payment") <= int(collected_within_days)).alias("within_window"),
         F.avg("days_to_payment").alias("avg_days"),
@@ -232,9 +235,7 @@ def overdue_tag_lists(
     # aggregation needs no further shuffle; collect_list skips the NULL tag
     # of an untagged invoice, which leaves its list empty.
     joined = per_invoice.join(tag_pairs, "invoice_key", "left")
-    return joined.groupBy("invoice_key").agg(
-        F.max("invoice_no").alias("invoice_no"),
-        F.max("age_days").alias("age_days"),
+    return joined.groupBy("invoice_key", "invoice_no", "age_days").agg(
         F.array_sort(F.collect_list("tag")).alias("tags"),
     )
 
@@ -304,7 +305,7 @@ def ageing_buckets_by_payer(
         years=None, overdue_after_days=inv.OVERDUE_AFTER_DAYS, pending_statuses=pending_statuses,
     )
     age = F.col("age_days")
-    aggs = [F.max("payer_name").alias("payer_name")]
+    aggs = []
     lower = None
     for name, upper in AGEING_BUCKETS:
         in_bucket = (age <= upper) if lower is None else ((age > lower) & (age <= upper))
@@ -320,7 +321,7 @@ def ageing_buckets_by_payer(
         F.count(F.lit(1)).alias("pending_invoices"),
         F.sum("amount").cast("decimal(28,2)").alias("pending_amount"),
     ]
-    return per_invoice.groupBy("payer_id").agg(*aggs)
+    return per_invoice.groupBy("payer_id", "payer_name").agg(*aggs)
 
 
 def collection_rate_by_issue_month(
@@ -358,9 +359,8 @@ def collection_rate_by_issue_month(
         },
     )
     return (
-        per_invoice.groupBy("payer_id", "issue_month")
+        per_invoice.groupBy("payer_id", "payer_name", "issue_month")
         .agg(
-            F.max("payer_name").alias("payer_name"),
             F.count(F.lit(1)).alias("issued_invoices"),
             F.sum("amount").cast("decimal(28,2)").alias("issued_amount"),
             F.count_if(F.col("is_collected")).alias("collected_invoices"),
