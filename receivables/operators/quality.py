@@ -22,21 +22,17 @@ DATE_TEXT_COLUMNS = ("issued_at", "submitted_on", "paid_on")
 def duplicate_invoice_rows(invoices: DataFrame) -> DataFrame:
     """Invoice keys delivered more than once, and whether all copies agree.
 
-    The copies agree exactly when the smallest and the largest row of the key
-    are equal (NULL equal to NULL); both are partial aggregates, so a key with
-    many copies is combined map-side.
+    Two hash aggregations: whole rows are counted first (grouping treats NULL
+    as equal to NULL, and identical copies combine map-side, so even a key with
+    a huge number of copies never gathers in one task), then the distinct
+    variants of each key are counted. The copies agree when there is one.
     """
-    others = [c for c in INVOICE_COLUMNS if c != "invoice_key"]
-    row = F.struct(*others)
-    grouped = invoices.groupBy("invoice_key").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("lowest"),
-        F.max(row).alias("highest"),
+    variants = invoices.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_key = variants.groupBy("invoice_key").agg(
+        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants")
     )
-    return grouped.where(F.col("copies") > 1).select(
-        "invoice_key",
-        "copies",
-        F.col("lowest").eqNullSafe(F.col("highest")).alias("identical"),
+    return per_key.where(F.col("copies") > 1).select(
+        "invoice_key", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical")
     )
 
 
