@@ -21,7 +21,7 @@ from receivables.functions import text as X
 from receivables.operators import invoices as inv
 from receivables.operators import staffing as stf
 from receivables.operators.joins import broadcast_if_small
-from receivables.plans.bundle import run_concurrently, write_bundle
+from receivables.plans.bundle import read_dataset, run_concurrently, write_bundle
 from receivables.schemas import (
     COLLECTED_COLUMNS,
     OVERDUE_COLUMNS,
@@ -144,7 +144,7 @@ def _counts(classified: DataFrame, p: ReportParams) -> DataFrame:
 
 @dataclass
 class RunResult:
-    """What one run computed: lazy reports over the materialised rows, and the counts."""
+    """What one run computed: lazy reports over the materialised rows, the invoice-side counts and the gate."""
 
     reports: dict[str, DataFrame]
     counts: dict[str, int]
@@ -168,15 +168,7 @@ def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, mate
         classified.write.mode("overwrite").parquet(path)
         classified = spark.read.parquet(path)
     reports = _reports_from(classified, tables.services, tables.assignments, as_of, p)
-    invoice_counts, unstaffed, rejected = run_concurrently(
-        [
-            lambda: _counts(classified, p).first().asDict(),
-            lambda: reports["unstaffed_services"].count(),
-            lambda: reports["rejected_dates"].count(),
-        ],
-        3,
-    )
-    counted = {**invoice_counts, "unstaffed": unstaffed, "rejected": rejected}
+    counted = _counts(classified, p).first().asDict()
     published = counted["overdue_rows"] > 0 or counted["collected"] > 0
     return RunResult(reports=reports, counts=counted, published=published)
 
@@ -282,11 +274,24 @@ def run_weekly(
     root: str,
     params: ReportParams | None = None,
 ) -> DataFrame:
-    """The whole weekly job; returns (dataset, rows, published), writing only when published."""
+    """The whole weekly job; returns (dataset, rows, published), writing only when published.
+
+    The staffing report and the rejects play no part in the decision, so when
+    the bundle is written their row counts are read from the written files
+    (Parquet footers) instead of being computed a second time.
+    """
     result = build_run(tables, as_of, params)
     if result.published:
         write_bundle(spark, {n: result.reports[n] for n in BUNDLE_DATASETS}, root, as_of)
-    c = result.counts
+        unstaffed, rejected = (
+            read_dataset(spark, root, as_of, n).count() for n in ("unstaffed_services", "rejected_dates")
+        )
+    else:
+        unstaffed, rejected = run_concurrently(
+            [lambda: result.reports["unstaffed_services"].count(), lambda: result.reports["rejected_dates"].count()],
+            2,
+        )
+    c = {**result.counts, "unstaffed": unstaffed, "rejected": rejected}
     rows = {
         "overdue_invoices": c["overdue_rows"],
         "pending_ageing": c["pending_rows"],
