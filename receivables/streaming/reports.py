@@ -61,10 +61,17 @@ def _run(query, wait: bool):
     return query
 
 
-def _start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool):
+# Micro-batch interval of a continuously running stream.
+DEFAULT_INTERVAL = "1 minute"
+
+
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
+def _start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str = DEFAULT_INTERVAL):
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    return _trigger(writer, available_now, interval).start(path)
 
 
 def overdue_invoices_stream(
@@ -79,19 +86,22 @@ def overdue_invoices_stream(
     overdue_after_days: int = inv.OVERDUE_AFTER_DAYS,
     available_now: bool = True,
     wait: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ):
     """Start the overdue report over an invoice stream, plus the rejected issue dates as a side output.
 
     Returns the two streaming queries (report, rejects). ``as_of`` and the
-    thresholds stay fixed for the whole run.
+    thresholds stay fixed for the whole run. With ``available_now`` the
+    queries process what has arrived and stop; otherwise they run a
+    micro-batch every ``interval`` until stopped.
     """
     report = inv.overdue_invoices(
         invoices_stream, invoice_tags, payers, services, as_of,
         years=years, overdue_after_days=overdue_after_days,
     )
     rejects = inv.rejected_dates(invoices_stream, invoice_tags, payers, services)
-    main = _start_file_sink(report, paths.output, paths.checkpoint, available_now)
-    side = _start_file_sink(rejects, paths.side_output, paths.side_checkpoint, available_now)
+    main = _start_file_sink(report, paths.output, paths.checkpoint, available_now, interval)
+    side = _start_file_sink(rejects, paths.side_output, paths.side_checkpoint, available_now, interval)
     return _run(main, wait), _run(side, wait)
 
 
@@ -106,13 +116,14 @@ def collected_on_time_stream(
     collected_within_days: int = inv.COLLECTED_WITHIN_DAYS,
     available_now: bool = True,
     wait: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ):
     """Start the collected-on-time report over an invoice stream."""
     report = inv.collected_on_time(
         invoices_stream, invoice_tags, payers, services,
         years=years, collected_within_days=collected_within_days,
     )
-    return _run(_start_file_sink(report, paths.output, paths.checkpoint, available_now), wait)
+    return _run(_start_file_sink(report, paths.output, paths.checkpoint, available_now, interval), wait)
 
 
 def _unstaffed_rows(watched: DataFrame, summary: DataFrame, as_of, unstaffed_after_days: int) -> DataFrame:
@@ -136,6 +147,7 @@ def unstaffed_services_stream(
     unstaffed_after_days: int = stf.UNSTAFFED_AFTER_DAYS,
     available_now: bool = True,
     wait: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ):
     """Maintain the unstaffed-services table, keyed by service_id, as assignment rows arrive."""
     watched = stf.eligible_services(services).select(
@@ -166,8 +178,7 @@ def unstaffed_services_stream(
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(upsert)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait)
+    return _run(_trigger(writer, available_now, interval).start(), wait)
 
 
 def read_unstaffed_table(spark: SparkSession, output: str) -> DataFrame:

@@ -60,3 +60,29 @@ def test_unstaffed_stream_upserts_by_service(spark, medium_tables):
     got = [tuple(r) for r in streams.read_unstaffed_table(spark, paths.output).collect()]
     expected = [tuple(r) for r in stf.unstaffed_services(t.services, t.assignments, EDGE_AS_OF).collect()]
     assert got == expected
+
+
+def test_overdue_stream_stopped_while_running(spark, medium_tables):
+    import time
+
+    t = medium_tables
+    root = new_work_dir(spark, "test-stream")
+    landing = f"{root}/landing"
+    paths = streams.StreamPaths(f"{root}/out", f"{root}/ckpt", f"{root}/rejects", f"{root}/rejects_ckpt")
+    _land(t.invoices, landing, 6)
+    source = streams.invoice_stream(spark, landing, max_files_per_trigger=1)
+    main, side = streams.overdue_invoices_stream(
+        source, t.invoice_tags, t.payers, t.services, EDGE_AS_OF, paths,
+        available_now=False, wait=False, interval="1 second",
+    )
+    deadline = time.time() + 120
+    while main.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    main.stop()
+    side.stop()
+    source = streams.invoice_stream(spark, landing, max_files_per_trigger=2)
+    streams.overdue_invoices_stream(source, t.invoice_tags, t.payers, t.services, EDGE_AS_OF, paths)
+    expected = inv.overdue_invoices(t.invoices, t.invoice_tags, t.payers, t.services, EDGE_AS_OF)
+    assert multiset(spark.read.parquet(paths.output)) == multiset(expected)
+    rejected = inv.rejected_dates(t.invoices, t.invoice_tags, t.payers, t.services)
+    assert multiset(streams.read_rejects(spark, paths.side_output)) == multiset(rejected)
