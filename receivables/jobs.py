@@ -30,41 +30,49 @@ REPLAY_AS_OF = "2026-03-02 11:00:00"
 
 
 def overdue_invoices(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Pending invoices issued in 2025-2026 and more than 45 days old at ``as_of``, one row per tag."""
     t = load_tables(spark, tables_dir)
     return inv.overdue_invoices(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
 
 
 def pending_ageing(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Every pending invoice with a readable issue date and its age at ``as_of``, one row per tag."""
     t = load_tables(spark, tables_dir)
     return inv.pending_ageing(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
 
 
 def collected_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected invoices issued in 2025-2026 and paid 0 to 60 days after submission, one row per tag."""
     t = load_tables(spark, tables_dir)
     return inv.collected_on_time(t.invoices, t.invoice_tags, t.payers, t.services)
 
 
 def late_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected invoices issued in 2025-2026 and paid more than 60 days after submission."""
     t = load_tables(spark, tables_dir)
     return inv.late_collections(t.invoices, t.invoice_tags, t.payers, t.services)
 
 
 def rejected_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending invoices whose issue date text is present but unreadable: the ageing reports' rejects."""
     t = load_tables(spark, tables_dir)
     return inv.rejected_dates(t.invoices, t.invoice_tags, t.payers, t.services)
 
 
 def unstaffed_services(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Watched services more than 60 days without an assistant at ``as_of``, in gap order."""
     t = load_tables(spark, tables_dir)
     return stf.unstaffed_services(t.services, t.assignments, as_of)
 
 
 def eligible_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The services the staffing report watches."""
     t = load_tables(spark, tables_dir)
     return stf.eligible_services(t.services).select("service_id", "student_id", "service_type", "activated_on")
 
 
 def last_assignment(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Each watched service's assignment summary and days without an assistant, before any threshold."""
     t = load_tables(spark, tables_dir)
     return stf.last_assignment(t.services, t.assignments, as_of).select(
         "service_id", "assignment_rows", "last_end", "first_start", "last_end_label", "gap_days"
@@ -72,16 +80,19 @@ def last_assignment(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) ->
 
 
 def staffing_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's assignment history merged into maximal covered periods."""
     t = load_tables(spark, tables_dir)
     return stf.staffing_coverage_intervals(t.assignments, t.services)
 
 
 def assistant_state_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services whose current-assistant field disagrees with their open assignments."""
     t = load_tables(spark, tables_dir)
     return stf.assistant_state_conflicts(t.services, t.assignments)
 
 
 def invalid_assignment_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignment rows that cannot describe a real staffing interval."""
     t = load_tables(spark, tables_dir)
     return stf.invalid_assignment_intervals(t.assignments, t.services)
 
@@ -92,39 +103,48 @@ REPLAY_LAST_MONDAY = "2026-06-29"
 
 
 def invoice_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices with payer, student and tags, as every invoice report sees them."""
     t = load_tables(spark, tables_dir)
     return inv.enrich_invoices(t.invoices, t.invoice_tags, t.payers, t.services)
 
 
 def status_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored status spelling with its row count and status class."""
     return inv.status_match(load_tables(spark, tables_dir).invoices)
 
 
 def issue_year_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice rows whose lenient issue date falls in 2025 or 2026."""
     return inv.issue_year_filter(load_tables(spark, tables_dir).invoices)
 
 
 def date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict and lenient readings of the three text dates of every invoice row."""
     return inv.date_parsing(load_tables(spark, tables_dir).invoices)
 
 
 def invoice_age(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Age in whole days at ``as_of`` of every invoice row with a readable issue date."""
     return inv.invoice_age(load_tables(spark, tables_dir).invoices, as_of)
 
 
 def student_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both display forms of each service's student name."""
     return inv.student_names(load_tables(spark, tables_dir).services)
 
 
 def payment_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from submission to payment of every invoice row with both dates, and whether within 60."""
     return inv.payment_window(load_tables(spark, tables_dir).invoices)
 
 
 def duplicate_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice keys delivered more than once, and whether the copies agree."""
     return qa.duplicate_invoice_rows(load_tables(spark, tables_dir).invoices)
 
 
 def orphan_invoice_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag keys that match no invoice."""
     t = load_tables(spark, tables_dir)
     return qa.orphan_invoice_tags(t.invoice_tags, t.invoices)
 
@@ -137,55 +157,66 @@ def _side_dataset(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def dropped_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that the payer or service join drops, written as a side dataset and read back."""
     t = load_tables(spark, tables_dir)
     return _side_dataset(spark, "dropped_invoices", qa.dropped_invoices(t.invoices, t.payers, t.services))
 
 
 def date_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the three text date columns are written, in rows per form."""
     return qa.date_text_profile(load_tables(spark, tables_dir).invoices)
 
 
 def unparsed_collection_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected invoices with unreadable submission or payment text, as a side dataset."""
     t = load_tables(spark, tables_dir)
     return _side_dataset(spark, "unparsed_collection_dates", qa.unparsed_collection_dates(t.invoices))
 
 
 def overdue_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Pending and overdue invoice counts and amounts per payer at ``as_of``."""
     t = load_tables(spark, tables_dir)
     return ru.overdue_by_payer(t.invoices, t.payers, t.services, as_of)
 
 
 def overdue_tag_lists(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """One row per overdue invoice with its distinct tags in a list."""
     t = load_tables(spark, tables_dir)
     return ru.overdue_tag_lists(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
 
 
 def collection_delay_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each payer pays after submission, over its collected invoices."""
     t = load_tables(spark, tables_dir)
     return ru.collection_delay_by_payer(t.invoices, t.payers, t.services)
 
 
 def students_overdue_and_unstaffed(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Students with both overdue invoices and an unstaffed service at ``as_of``."""
     t = load_tables(spark, tables_dir)
     return ru.students_overdue_and_unstaffed(t.invoices, t.payers, t.services, t.assignments, as_of)
 
 
 def age_quantiles_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile age of each payer's pending invoices."""
     t = load_tables(spark, tables_dir)
     return ru.age_quantiles_by_payer(t.invoices, t.payers, t.services, as_of)
 
 
 def distinct_students_pending_approx(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Pending report rows per payer and an estimate of their distinct students."""
     t = load_tables(spark, tables_dir)
     return ru.distinct_students_pending_approx(t.invoices, t.invoice_tags, t.payers, t.services, as_of)
 
 
 def payment_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile payment delay per payer."""
     t = load_tables(spark, tables_dir)
     return ru.payment_delay_quantiles(t.invoices, t.payers, t.services)
 
 
 def payment_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted payment dates of submitted pending invoices from per-payer delays."""
     t = load_tables(spark, tables_dir)
     return dm.payment_delay_model(t.invoices, t.payers, t.services)
 
@@ -193,6 +224,7 @@ def payment_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overdue_history_weekly(
     spark: SparkSession, tables_dir: str, first_monday=REPLAY_FIRST_MONDAY, last_monday=REPLAY_LAST_MONDAY
 ) -> DataFrame:
+    """The overdue backlog at 11:00 on every Monday of a range."""
     t = load_tables(spark, tables_dir)
     return hist.overdue_history_weekly(t.invoices, t.invoice_tags, t.payers, t.services, first_monday, last_monday)
 
@@ -200,19 +232,23 @@ def overdue_history_weekly(
 def unstaffed_history_weekly(
     spark: SparkSession, tables_dir: str, first_monday=REPLAY_FIRST_MONDAY, last_monday=REPLAY_LAST_MONDAY
 ) -> DataFrame:
+    """The unstaffed backlog at 11:00 on every Monday of a range."""
     t = load_tables(spark, tables_dir)
     return hist.unstaffed_history_weekly(t.services, t.assignments, first_monday, last_monday)
 
 
 def extract_counts(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Row counts of the four report extracts, where the weekly job takes them."""
     return run.extract_counts(load_tables(spark, tables_dir), as_of)
 
 
 def publish_gate(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Whether the weekly bundle is published at ``as_of``."""
     return run.publish_gate(load_tables(spark, tables_dir), as_of)
 
 
 def source_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each table's columns checked against the declared schema, with NULL counts."""
     return val.source_schema_validation(val.read_raw_tables(spark, tables_dir))
 
 
@@ -281,14 +317,17 @@ def unstaffed_services_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY
 
 
 def ageing_buckets_by_payer(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Pending invoices and amounts per payer in 0-30, 31-60, 61-90 and over-90 day buckets."""
     t = load_tables(spark, tables_dir)
     return ru.ageing_buckets_by_payer(t.invoices, t.payers, t.services, as_of)
 
 
 def collection_rate_by_issue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer and issue month: invoices issued, collected, and collected on time."""
     t = load_tables(spark, tables_dir)
     return ru.collection_rate_by_issue_month(t.invoices, t.payers, t.services)
 
 
 def status_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status spellings one tidy-up of spaces or punctuation away from a status word."""
     return qa.status_spelling_suggestions(load_tables(spark, tables_dir).invoices)

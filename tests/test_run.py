@@ -111,3 +111,13 @@ def test_staged_upsert_is_idempotent(spark, edge):
     assert len(rows) == len(EDGE_INVOICES) + 1
     assert rows[1]["status"] == "COBRADA TOTAL" and rows[500]["invoice_no"] == "F-500"
     assert rows[2]["status"] == "PENDIENTE"
+
+
+def test_empty_csv_dataset_keeps_its_header(spark):
+    t = make_tables(spark, invoices=[r for r in EDGE_INVOICES if r[0] == 20])
+    root = new_work_dir(spark, "test-empty-csv")
+    result = run.build_run(t, EDGE_AS_OF, materialise=False)
+    bundle.write_bundle(spark, {"overdue_invoices": result.reports["overdue_invoices"]}, root, EDGE_AS_OF, fmt="csv", with_labels=True)
+    back = bundle.read_dataset(spark, root, EDGE_AS_OF, "overdue_invoices", fmt="csv")
+    assert back.count() == 0
+    assert back.columns[:3] == ["ID_Factura", "Importe", "Fecha de fact."]
