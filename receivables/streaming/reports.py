@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,10 +169,16 @@ def unstaffed_services_stream(
         snap.write_staged(_unstaffed_rows(watched, empty_history, as_of, unstaffed_after_days), paths.output)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        current = snap.read_staged(changed.sparkSession, paths.output)
-        fresh = _unstaffed_rows(watched, changed, as_of, unstaffed_after_days)
-        kept = current.join(changed.select("service_id"), "service_id", "left_anti")
-        snap.write_staged(kept.unionByName(fresh), paths.output)
+        # The batch feeds two branches of one write; persisting it evaluates
+        # the stateful aggregation above it once per micro-batch.
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = snap.read_staged(changed.sparkSession, paths.output)
+            fresh = _unstaffed_rows(watched, changed, as_of, unstaffed_after_days)
+            kept = current.join(changed.select("service_id"), "service_id", "left_anti")
+            snap.write_staged(kept.unionByName(fresh), paths.output)
+        finally:
+            changed.unpersist()
 
     writer = (
         state.writeStream.outputMode("update")
