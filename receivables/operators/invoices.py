@@ -155,7 +155,7 @@ def overdue_invoices(
     ``overdue_after_days`` is not overdue.
     """
     return _report_columns(
-        _overdue_rows(
+        overdue_rows(
             invoices, invoice_tags, payers, services, as_of,
             years=years, overdue_after_days=overdue_after_days, pending_statuses=pending_statuses,
         ),
@@ -164,8 +164,15 @@ def overdue_invoices(
     )
 
 
-def _overdue_rows(invoices, invoice_tags, payers, services, as_of, *, years, overdue_after_days, pending_statuses):
-    """Enriched overdue rows with ``issued_on`` and ``age_days``, before projection."""
+def overdue_rows(
+    invoices, invoice_tags, payers, services, as_of, *,
+    years=DEFAULT_YEARS, overdue_after_days=OVERDUE_AFTER_DAYS, pending_statuses=X.PENDING_STATUSES,
+) -> DataFrame:
+    """Enriched rows passing the overdue tests, with ``issued_on`` and ``age_days``, keeping keys and ids.
+
+    A pushable test goes first: the strict year prefix for text issue dates,
+    the year boundaries for typed ones.
+    """
     issued_type = column_type(invoices, "issued_at")
     strict = D.strict_date("issued_at", issued_type)
     test = _pending_test(invoices, pending_statuses)
@@ -182,17 +189,6 @@ def _overdue_rows(invoices, invoice_tags, payers, services, as_of, *, years, ove
     return _aged(rows, as_of, issued_type)
 
 
-def overdue_rows(
-    invoices, invoice_tags, payers, services, as_of, *,
-    years=DEFAULT_YEARS, overdue_after_days=OVERDUE_AFTER_DAYS, pending_statuses=X.PENDING_STATUSES,
-) -> DataFrame:
-    """Enriched rows passing the overdue tests, keeping keys and ids for rollups."""
-    return _overdue_rows(
-        invoices, invoice_tags, payers, services, as_of,
-        years=years, overdue_after_days=overdue_after_days, pending_statuses=pending_statuses,
-    )
-
-
 def pending_rows(invoices, invoice_tags, payers, services, as_of, *, pending_statuses=X.PENDING_STATUSES) -> DataFrame:
     """Enriched rows passing the pending-ageing tests, keeping keys and ids for rollups."""
     rows = enrich_invoices(
