@@ -12,14 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a receivables job wants on any cluster: adaptive execution to
-# coalesce small shuffles, split skewed join partitions and switch joins to
-# broadcast from measured sizes; streaming state kept in RocksDB on local
-# disk rather than on the executor heap, since the per-service state grows
-# with the number of services.
+# coalesce small shuffles and split skewed join partitions; broadcasts chosen
+# only from sizes measured at run time (the planner's file-size estimate of a
+# compressed table can be far below its size in memory), while the explicit,
+# count-checked broadcast of the payers still applies; streaming state kept
+# in RocksDB on local disk rather than on the executor heap, since the
+# per-service state grows with the number of services.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
