@@ -34,6 +34,16 @@ from receivables.sources.validation import require_join_keys
 
 BUNDLE_DATASETS = ("overdue_invoices", "pending_ageing", "collected_on_time", "unstaffed_services", "rejected_dates")
 
+# The materialised rows are partitioned by status class, so each report reads
+# only the files of its own class.
+STATUS_CLASS = "status_class"
+PENDING_CLASS = "pending"
+COLLECTED_CLASS = "collected"
+
+
+def _of_class(name: str):
+    return F.col(STATUS_CLASS) == F.lit(name)
+
 
 @dataclass(frozen=True)
 class ReportParams:
@@ -69,8 +79,7 @@ def _classified(tables: Tables, as_of, p: ReportParams) -> DataFrame:
     age = D.issue_age_days("issued_at", types["issued_at"], as_of)
     return rows.select(
         *inv.ENRICHED_COLUMNS,
-        F.coalesce(pending, F.lit(False)).alias("is_pending"),
-        F.coalesce(collected, F.lit(False)).alias("is_collected"),
+        F.when(pending, F.lit(PENDING_CLASS)).otherwise(F.lit(COLLECTED_CLASS)).alias(STATUS_CLASS),
         strict.alias("issued_on"),
         age.alias("age_days"),
         F.coalesce(in_years(strict), F.lit(False)).alias("strict_in_years"),
@@ -99,11 +108,11 @@ def _reports_from(classified: DataFrame, services, assignments, as_of, p: Report
             ]
         )
 
-    pending = classified.where(F.col("is_pending") & F.col("issued_on").isNotNull())
+    pending = classified.where(_of_class(PENDING_CLASS) & F.col("issued_on").isNotNull())
     overdue = pending.where(F.col("strict_in_years") & (F.col("age_days") > int(p.overdue_after_days)))
-    collected = classified.where(F.col("is_collected") & F.col("lenient_in_years") & F.col("paid_in_window"))
+    collected = classified.where(_of_class(COLLECTED_CLASS) & F.col("lenient_in_years") & F.col("paid_in_window"))
     rejected = (
-        classified.where(F.col("is_pending") & ~F.col("issue_blank") & F.col("issued_on").isNull())
+        classified.where(_of_class(PENDING_CLASS) & ~F.col("issue_blank") & F.col("issued_on").isNull())
         .select("invoice_no", F.col("issued_at").alias("raw_value"))
         .distinct()
         .select(*REJECTED_COLUMNS)
@@ -129,7 +138,7 @@ def _reports_from(classified: DataFrame, services, assignments, as_of, p: Report
 
 def _counts(classified: DataFrame, p: ReportParams) -> DataFrame:
     """All invoice-side counts in one aggregation pass."""
-    pending = F.col("is_pending")
+    pending = _of_class(PENDING_CLASS)
     strict_ok = F.col("issued_on").isNotNull()
     return classified.agg(
         F.count_if(pending & F.col("lenient_in_years")).alias("pending_in_years"),
@@ -138,7 +147,7 @@ def _counts(classified: DataFrame, p: ReportParams) -> DataFrame:
             "overdue_rows"
         ),
         F.count_if(pending & strict_ok).alias("pending_rows"),
-        F.count_if(F.col("is_collected") & F.col("lenient_in_years") & F.col("paid_in_window")).alias("collected"),
+        F.count_if(_of_class(COLLECTED_CLASS) & F.col("lenient_in_years") & F.col("paid_in_window")).alias("collected"),
     )
 
 
@@ -165,8 +174,8 @@ def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, mate
     if materialise:
         spark = tables.invoices.sparkSession
         path = f"{new_work_dir(spark, 'weekly-run')}/classified"
-        classified.write.mode("overwrite").parquet(path)
-        classified = spark.read.parquet(path)
+        classified.write.mode("overwrite").partitionBy(STATUS_CLASS).parquet(path)
+        classified = spark.read.schema(classified.schema).parquet(path)
     reports = _reports_from(classified, tables.services, tables.assignments, as_of, p)
     counted = _counts(classified, p).first().asDict()
     published = counted["overdue_rows"] > 0 or counted["collected"] > 0
