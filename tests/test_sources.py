@@ -28,3 +28,15 @@ def test_null_counts(spark):
     df = spark.createDataFrame([(1, None), (None, "a"), (2, None)], "payer_id bigint, payer_name string")
     rows = {r["column_name"]: r["null_rows"] for r in val.validate_table("payers", df).collect()}
     assert rows == {"payer_id": 1, "payer_name": 2}
+
+
+def test_mysql_source_settings():
+    from receivables.sources import jdbc
+
+    # Made-up connection details for the test.
+    src = jdbc.mysql_source("db.example", "billing", "reader", "not-a-real-password")
+    assert src.url.startswith("jdbc:mysql://db.example:3306/billing?")
+    assert "zeroDateTimeBehavior=CONVERT_TO_NULL" in src.url
+    assert src.properties["preferTimestampNTZ"] == "true"
+    where = src.case_accent_in.format(column="status", words=jdbc._sql_words(["PENDIENTE", "it's"]))
+    assert where == "status COLLATE utf8mb4_0900_ai_ci IN ('PENDIENTE', 'it''s')"
