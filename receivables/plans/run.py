@@ -312,3 +312,33 @@ def run_weekly(
         [(n, int(rows[n]), bool(result.published)) for n in BUNDLE_DATASETS],
         "dataset string, rows bigint, published boolean",
     )
+
+
+def run_weekly_from_database(
+    spark: SparkSession,
+    source,
+    staging_root: str,
+    root: str,
+    as_of,
+    params: ReportParams | None = None,
+    *,
+    num_partitions: int = 8,
+    token_sql: str | None = None,
+) -> DataFrame:
+    """The weekly job reading its inputs from the source database.
+
+    The five relations are first staged to Parquet from one database state
+    (see :func:`receivables.sources.jdbc.stage_source_tables`), checked
+    against their declared schemas, and only then read by the reports, so
+    every report sees the same snapshot and no report holds a database
+    connection.
+    """
+    from receivables.sources.jdbc import stage_source_tables
+    from receivables.sources.tables import load_tables
+    from receivables.sources.validation import read_raw_tables
+
+    folder, _ = stage_source_tables(
+        spark, source, staging_root, num_partitions=num_partitions, token_sql=token_sql
+    )
+    require_join_keys(read_raw_tables(spark, folder))
+    return run_weekly(spark, load_tables(spark, folder), as_of, root, params)
