@@ -14,6 +14,7 @@ def _one(spark, value, expr, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# Date texts as hand-typed sources deliver them, malformed ones on purpose.
 STRICT_CASES = {
     "2025-1-5": dt.date(2025, 1, 5),
     "2025-01-05": dt.date(2025, 1, 5),

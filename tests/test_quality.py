@@ -6,6 +6,7 @@ from receivables.operators import quality as qa
 
 
 def test_duplicates(spark):
+    # The edge invoices with one exact copy and one altered copy added.
     rows = list(EDGE_INVOICES) + [EDGE_INVOICES[0]]
     changed = list(EDGE_INVOICES[1])
     changed[2] = Decimal("5.00")
@@ -42,6 +43,7 @@ def test_date_text_profile_adds_up(edge):
 
 
 def test_unparsed_collection_dates(spark):
+    # Made-up invoices with deliberately unreadable date text.
     rows = [
         (1, "F-1", None, "2025-01-01", "07/01/2025", "2025-01-09", "COBRADA TOTAL", None, None, 1, 1),
         (2, "F-2", None, "2025-01-01", "2025-01-02 10:00", "", "cobrada parcial", None, None, 1, 1),
@@ -53,6 +55,7 @@ def test_unparsed_collection_dates(spark):
 
 
 def test_status_spelling_suggestions(spark):
+    # Made-up status spellings, some deliberately mistyped.
     statuses = ["PENDIENTE", "PENDIENTE ", "PENDIENTE ", "Cobrada  Total", "cobrada-parcial.", "ANULADA", None, "Pendiénte"]
     rows = [(i, f"F-{i}", None, "2025-01-01", None, None, s, None, None, 1, 1) for i, s in enumerate(statuses)]
     t = make_tables(spark, invoices=rows)

@@ -99,6 +99,7 @@ def test_staged_upsert_is_idempotent(spark, edge):
     table = f"{new_work_dir(spark, 'test-staged')}/invoices"
     base = snapshots.collapse_repeats(edge.invoices.unionByName(edge.invoices), "invoice_key")
     snapshots.write_staged(base, table)
+    # A made-up batch: one changed invoice and one new one.
     batch = spark.createDataFrame(
         [(1, "F-1", None, "2026-01-15", "2026-01-16", "2026-01-16", "COBRADA TOTAL", None, None, 1, 1),
          (500, "F-500", None, "2026-01-15", None, None, "PENDIENTE", None, None, 1, 1)],

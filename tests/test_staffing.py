@@ -25,6 +25,7 @@ def test_eligible_services(edge):
 
 
 def test_therapy_with_a_trailing_space_is_kept(spark):
+    # Made-up services whose type is mistyped on purpose.
     services = spark.createDataFrame(
         [(1, 1, "A", "B", "TERAPIAS ", None, 1, dt.date(2025, 1, 1)), (2, 2, "A", "B", "terápias", None, 1, dt.date(2025, 1, 1))],
         SERVICES,
@@ -79,6 +80,7 @@ def test_coverage_periods_match_brute_force(spark, rows):
 def test_conflicts_and_invalid_intervals(spark, edge):
     conflicts = {r["service_id"]: (r["open_assignments"], r["conflict"]) for r in stf.assistant_state_conflicts(edge.services, edge.assignments).collect()}
     assert conflicts == {1: (0, "assistant_without_open"), 5: (2, "open_without_assistant"), 12: (1, "open_without_assistant")}
+    # Made-up assignment rows, each broken in one way.
     bad = spark.createDataFrame(
         [(3, dt.date(2025, 2, 1), dt.date(2025, 1, 1)), (3, None, None), (77, None, dt.date(2025, 1, 1)), (3, dt.date(2025, 1, 1), None)],
         ASSIGNMENTS,
