@@ -206,6 +206,9 @@ def _collection_rows(
     test = collected_filter(collected_statuses) & F.col("submitted_on").isNotNull() & payment_test(sent, paid)
     if years is not None:
         test = test & D.in_years(D.lenient_date("issued_at", types["issued_at"]), years)
+        pushable = D.raw_in_years("issued_at", types["issued_at"], years)
+        if pushable is not None:
+            test = pushable & test
     rows = enrich_invoices(invoices, invoice_tags, payers, services, where=test)
     return (
         rows.withColumn("issued_on", D.lenient_date("issued_at", types["issued_at"]))
