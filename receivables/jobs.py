@@ -331,3 +331,9 @@ def collection_rate_by_issue_month(spark: SparkSession, tables_dir: str) -> Data
 def status_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status spellings one tidy-up of spaces or punctuation away from a status word."""
     return qa.status_spelling_suggestions(load_tables(spark, tables_dir).invoices)
+
+
+def submitted_not_collected(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Pending invoices submitted more than 30 days before ``as_of``: the claims follow-up list."""
+    t = load_tables(spark, tables_dir)
+    return inv.submitted_not_collected(t.invoices, t.payers, t.services, as_of)

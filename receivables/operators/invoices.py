@@ -375,3 +375,45 @@ def student_names(services: DataFrame, null_name: str = X.NULL_NAME) -> DataFram
         X.display_name(F.col("last_name"), F.col("first_name"), null_name).alias("student_display"),
         X.full_name(F.col("last_name"), F.col("first_name")).alias("student_full"),
     )
+
+
+SUBMITTED_FOLLOW_UP_DAYS = 30
+
+
+def submitted_not_collected(
+    invoices: DataFrame,
+    payers: DataFrame,
+    services: DataFrame,
+    as_of,
+    *,
+    after_days: int = SUBMITTED_FOLLOW_UP_DAYS,
+    pending_statuses: Iterable[str] = X.PENDING_STATUSES,
+    null_name: str = X.NULL_NAME,
+) -> DataFrame:
+    """Pending invoices submitted to the payer more than ``after_days`` days before ``as_of``.
+
+    The follow-up list for claims: one row per invoice (tags are not joined,
+    repeated rows collapse), with a known payer and service and a lenient
+    submission date. ``has_payment_date`` flags pending invoices that carry a
+    readable payment date anyway, which usually means the status is stale.
+    """
+    sent = D.lenient_date("submitted_on", column_type(invoices, "submitted_on"))
+    paid = D.lenient_date("paid_on", column_type(invoices, "paid_on"))
+    days = F.datediff(F.lit(D.to_datetime(as_of).date()), sent)
+    test = pending_filter(pending_statuses) & sent.isNotNull() & (days > F.lit(int(after_days)))
+    rows = (
+        invoices.where(test)
+        .join(broadcast_if_small(payers.select("payer_id", "payer_name")), "payer_id", "inner")
+        .join(services.select("service_id", "first_name", "last_name"), "service_id", "inner")
+    )
+    return rows.select(
+        "invoice_key",
+        "invoice_no",
+        "payer_id",
+        "payer_name",
+        X.display_name(F.col("last_name"), F.col("first_name"), null_name).alias("student"),
+        "amount",
+        sent.alias("submitted_date"),
+        days.alias("days_since_submission"),
+        paid.isNotNull().alias("has_payment_date"),
+    ).distinct()

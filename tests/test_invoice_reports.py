@@ -191,3 +191,11 @@ def test_typed_issue_dates(spark):
     typed = spark.createDataFrame(rows, schema)
     out = inv.pending_ageing(typed, t.invoice_tags, t.payers, t.services, EDGE_AS_OF).collect()
     assert {(r["invoice_no"], r["age_days"]) for r in out} == {("F-1", 45)}
+
+
+def test_submitted_not_collected(edge):
+    rows = inv.submitted_not_collected(edge.invoices, edge.payers, edge.services, EDGE_AS_OF).collect()
+    # Only F-1 is pending with a submission date (2026-01-16, 45 days back); its two tags give one row.
+    assert [(r["invoice_no"], r["days_since_submission"], r["has_payment_date"]) for r in rows] == [("F-1", 45, False)]
+    later = inv.submitted_not_collected(edge.invoices, edge.payers, edge.services, EDGE_AS_OF, after_days=45).collect()
+    assert later == []
