@@ -337,3 +337,9 @@ def submitted_not_collected(spark: SparkSession, tables_dir: str, as_of=REPLAY_A
     """Pending invoices submitted more than 30 days before ``as_of``: the claims follow-up list."""
     t = load_tables(spark, tables_dir)
     return inv.submitted_not_collected(t.invoices, t.payers, t.services, as_of)
+
+
+def assistant_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services, active services, students and open assignments per current assistant."""
+    t = load_tables(spark, tables_dir)
+    return stf.assistant_workload(t.services, t.assignments)

@@ -215,3 +215,28 @@ def invalid_assignment_intervals(assignments: DataFrame, services: DataFrame) ->
     return joined.select("service_id", "started_on", "ended_on", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+def assistant_workload(
+    services: DataFrame, assignments: DataFrame, *, active_state: int = ACTIVE_STATE
+) -> DataFrame:
+    """Per current assistant: services held, active ones, distinct students and open assignment rows.
+
+    Open assignment rows (a start and no end) are counted per service first,
+    so the join to services meets one row per service.
+    """
+    open_rows = (
+        assignments.where(F.col("ended_on").isNull() & F.col("started_on").isNotNull())
+        .groupBy("service_id")
+        .agg(F.count(F.lit(1)).alias("open_rows"))
+    )
+    held = services.where(F.col("assistant_id").isNotNull()).select(
+        "service_id", "assistant_id", "student_id", "state"
+    )
+    joined = held.join(open_rows, "service_id", "left")
+    return joined.groupBy("assistant_id").agg(
+        F.count(F.lit(1)).alias("services"),
+        F.count_if(F.col("state") == F.lit(int(active_state))).alias("active_services"),
+        F.count_distinct("student_id").alias("students"),
+        F.coalesce(F.sum("open_rows"), F.lit(0)).cast("bigint").alias("open_assignments"),
+    )

@@ -94,3 +94,12 @@ def test_repeated_assignments_change_nothing(spark, edge):
     a = stf.unstaffed_services(edge.services, edge.assignments, EDGE_AS_OF).collect()
     b = stf.unstaffed_services(edge.services, doubled, EDGE_AS_OF).collect()
     assert a == b
+
+
+def test_assistant_workload(spark, edge):
+    # Made-up: assistant 9 holds services 1 and a second, inactive one with an open assignment.
+    extra_service = [(20, 120, "Ema", "Paz", "ESCOLAR", 9, 0, dt.date(2025, 1, 1))]
+    services = edge.services.unionByName(spark.createDataFrame(extra_service, SERVICES))
+    assignments = edge.assignments.unionByName(spark.createDataFrame([(20, dt.date(2025, 3, 1), None)], ASSIGNMENTS))
+    got = [tuple(r) for r in stf.assistant_workload(services, assignments).collect()]
+    assert got == [(9, 2, 1, 2, 1)]
