@@ -343,3 +343,8 @@ def assistant_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services, active services, students and open assignments per current assistant."""
     t = load_tables(spark, tables_dir)
     return stf.assistant_workload(t.services, t.assignments)
+
+
+def invoice_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Printed invoice numbers shared by more than one invoice key."""
+    return qa.invoice_number_collisions(load_tables(spark, tables_dir).invoices)

@@ -121,3 +121,23 @@ def status_spelling_suggestions(
     return spellings.select("status", "rows", suggestion.alias("suggested_status")).where(
         F.col("suggested_status").isNotNull() & ~exact
     )
+
+
+def invoice_number_collisions(invoices: DataFrame) -> DataFrame:
+    """Printed invoice numbers, exactly as stored, that belong to more than one invoice key.
+
+    Counts rather than lists the keys, so a number shared by very many
+    invoices never gathers them in one place: the distinct (number, key)
+    pairs are counted per number, with the smallest and largest key to start
+    the correction from.
+    """
+    pairs = invoices.where(F.col("invoice_no").isNotNull()).groupBy("invoice_no", "invoice_key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_number = pairs.groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("invoice_keys"),
+        F.sum("n").cast("bigint").alias("rows"),
+        F.min("invoice_key").alias("first_key"),
+        F.max("invoice_key").alias("last_key"),
+    )
+    return per_number.where(F.col("invoice_keys") > 1)

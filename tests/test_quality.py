@@ -65,3 +65,12 @@ def test_status_spelling_suggestions(spark):
         "Cobrada  Total": (1, "COBRADA TOTAL"),
         "cobrada-parcial.": (1, "COBRADA PARCIAL"),
     }
+
+
+def test_invoice_number_collisions(spark):
+    # Made-up invoices: number A-1 printed on keys 1 and 2 (key 1 twice), B-1 on key 3 only.
+    base = [(1, "A-1"), (1, "A-1"), (2, "A-1"), (3, "B-1"), (4, None), (5, None)]
+    rows = [(k, no, None, "2025-01-01", None, None, "PENDIENTE", None, None, 1, 1) for k, no in base]
+    t = make_tables(spark, invoices=rows)
+    got = [tuple(r) for r in qa.invoice_number_collisions(t.invoices).collect()]
+    assert got == [("A-1", 2, 3, 1, 2)]
