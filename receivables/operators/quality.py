@@ -1,7 +1,7 @@
 """Data-quality quarantines: the rows every report silently drops, listed for correction.
 
-Each check is one aggregation or one join, so it runs in a single pass with
-map-side partial aggregation and never gathers a key's rows in one place.
+Each check is a join and at most two hash aggregations, all combined
+map-side, so a key with very many rows never gathers them in one place.
 """
 
 from __future__ import annotations
