@@ -253,7 +253,10 @@ def source_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_receivables_run(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, root: str | None = None) -> DataFrame:
-    """The weekly job into ``root`` (a fresh folder under the checkpoint folder when not given)."""
+    """The whole weekly job: every report at one run time, the publish gate and the dated bundle under ``root``.
+
+    Without ``root`` the bundle goes to a fresh folder under the checkpoint folder.
+    """
     raw = val.read_raw_tables(spark, tables_dir)
     val.require_join_keys(raw)
     out = root or new_work_dir(spark, "bundle")
