@@ -1,0 +1 @@
+"""Reports, quarantines, rollups, weekly replays and the payment-delay model, as DataFrame functions."""

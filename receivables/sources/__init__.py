@@ -1,0 +1 @@
+"""Reading the source tables: Parquet by declared schema, JDBC split by key, schema checks."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the overdue, collected and unstaffed reports."""
