@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from receivables.llm.tables import same_document, written
 from receivables.llm.words import BYTE_CODES, doubled, mix, pair, run_hashes, slices, utf8, words
 
-_ROW = "doc_id long, copy long, start int, span int, anchor long, block long, repeated boolean"
-_SECTION = 1 << 18
+_ROW = "doc_id long, copy int, start int, span int, anchor long, block long, repeated boolean"
+_SLICE, _SECTION = 4 << 20, 1 << 18
 _INDEX_BITS = np.uint64(24)
 
 Units = tuple[Callable[[int, int], np.ndarray], np.ndarray]
@@ -79,7 +79,7 @@ def repeated_stretches(documents: DataFrame, units: Callable[[pa.Array], Units],
     )
     return (
         found.drop("branches")
-        .unionByName(windows)
+        .unionByName(written(windows.filter("repeated"), "windows"))
         .filter("repeated")
         .groupBy("doc_id", "copy")
         .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("span") + length).alias("end"))).alias("removed"))
@@ -87,36 +87,40 @@ def repeated_stretches(documents: DataFrame, units: Callable[[pa.Array], Units],
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], units, length: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, _SLICE):
         values, first = units(batch["text"])
+        parts = []
         for begin in range(0, max(0, first[-1] - length + 1), _SECTION):
-            section = values(begin, begin + _SECTION + length - 1)
-            levels = doubled(section, length)
-            inside = _fits(first - begin, len(section) - length + 1, length)
-            anchors = _anchors(levels[seed.bit_length() - 1], length - seed + 1)
+            levels = doubled(values(begin, begin + _SECTION + length - 1), length)
+            seeds = levels[seed.bit_length() - 1]
+            inside = _fits(first - begin, len(levels[0]) - length + 1, length)
+            anchors = _anchors(seeds, length - seed + 1)
             same = inside[1:] & inside[:-1] & (anchors[1:] == anchors[:-1])
             low = np.flatnonzero(inside & ~np.concatenate([[False], same]))
-            high = np.flatnonzero(inside & ~np.concatenate([same, [False]]))
-            block = pair(run_hashes(levels, length, low), run_hashes(levels, length, high) + (high - low).astype(np.uint64))
-            yield _rows(batch, first, begin + low, high - low, levels[seed.bit_length() - 1][anchors[low]], block)
+            span = np.flatnonzero(inside & ~np.concatenate([same, [False]])) - low
+            block = pair(run_hashes(levels, length, low), run_hashes(levels, length, low + span) + span.astype(np.uint64))
+            parts.append((begin + low, span, seeds[anchors[low]], block))
+        if parts:
+            yield _rows(batch, first, *map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], units, length: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the listed blocks, keyed by its hash."""
-    for batch in slices(batches):
+    """Each window of the listed blocks, keyed by its own hash and half of its anchor's."""
+    for batch in slices(batches, _SLICE):
         values, first = units(batch["text"])
         lists = batch["blocks"]
         start, span, anchor = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
-        start = start + np.repeat(first[:-1], np.diff(lists.offsets.to_numpy()))
+        start = start + np.repeat(first[:-1], lists.value_lengths().to_numpy())
         at = np.repeat(start, span + 1) + _counts(span + 1)
-        anchor, order = np.repeat(anchor, span + 1), np.argsort(at, kind="stable")
-        at, anchor = at[order], anchor[order]
+        order = np.argsort(at, kind="stable")
+        at, half = at[order], np.repeat(anchor.view(np.uint64) >> np.uint64(32), span + 1)[order]
+        names = np.empty(len(at), np.uint64)
         for begin in range(0, first[-1], _SECTION):
             low, high = np.searchsorted(at, [begin, begin + _SECTION])
             if low < high:
                 levels = doubled(values(begin, begin + _SECTION + length - 1), length)
-                here = at[low:high]
-                yield _rows(batch, first, here, np.zeros(len(here)), anchor[low:high].astype(np.int64).view(np.uint64), run_hashes(levels, length, here - begin))
+                names[low:high] = run_hashes(levels, length, at[low:high] - begin)
+        yield _rows(batch, first, at, np.zeros(len(at), np.int64), names, half)
 
 
 def _counts(sizes: np.ndarray) -> np.ndarray:
@@ -145,27 +149,32 @@ def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _rows(batch: pa.RecordBatch, first, at, span, anchor, block) -> pa.RecordBatch:
-    """Rows of the shuffle. Those that repeat an earlier row of this slice get a key of their own: they need no partner."""
-    row = np.searchsorted(first, at, "right") - 1
-    start = at - first[row]
+    """Rows of the shuffle. What repeats an earlier row of this slice gets a key of its own, as it
+    needs no partner, and neighbouring windows of that kind become one row."""
+    text = np.searchsorted(first, at, "right") - 1
+    start = at - first[text]
     keys = [(x is not None, x or 0, y) for x, y in zip(batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), strict=True)]
     ranks = {key: rank for rank, key in enumerate(sorted(set(keys)))}
-    place = np.array([ranks[key] for key in keys], np.int64)[row] << 32 | start
+    place = np.array([ranks[key] for key in keys], np.int64)[text] << 32 | start
     both = pair(anchor, block)
     order = np.lexsort((place, both))
     new = np.concatenate([[True], both[order][1:] != both[order][:-1]])[: len(order)]
     repeated = np.empty(len(order), bool)
     repeated[order] = place[order] > place[order][new][np.cumsum(new) - 1]
     anchor = np.where(repeated, mix(both + place.astype(np.uint64)), anchor)
+    follows = repeated[1:] & repeated[:-1] & (text[1:] == text[:-1]) & (at[1:] == at[:-1] + span[:-1] + 1)
+    heads = np.flatnonzero(~np.concatenate([[False], follows])[: len(at)])
+    last = np.append(heads[1:], len(at))[: len(heads)] - 1
+    rows = pa.array(text[heads])
     return pa.RecordBatch.from_arrays(
         [
-            batch["doc_id"].take(pa.array(row)),
-            batch["copy"].take(pa.array(row)),
-            pa.array(start.astype(np.int32)),
-            pa.array(span.astype(np.int32)),
-            pa.array(anchor.view(np.int64)),
-            pa.array(block.view(np.int64)),
-            pa.array(repeated),
+            batch["doc_id"].take(rows),
+            batch["copy"].take(rows),
+            pa.array(start[heads].astype(np.int32)),
+            pa.array((at[last] + span[last] - at[heads]).astype(np.int32)),
+            pa.array(anchor[heads].view(np.int64)),
+            pa.array(np.where(repeated, np.uint64(0), block)[heads].view(np.int64)),
+            pa.array(repeated[heads]),
         ],
         ["doc_id", "copy", "start", "span", "anchor", "block", "repeated"],
     )

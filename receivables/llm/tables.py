@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from receivables.session import new_work_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -14,15 +16,20 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` as a Parquet table under the shared checkpoint folder, read back: it is computed
-    once, and survives the loss of executors."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    once, survives the loss of executors, and its shuffle files go as soon as it is written."""
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, purpose), spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keyed(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``copy``, a hash of the text: rows that share an id but not a text stay apart."""
-    return documents.select(F.col("doc_id").cast("long"), F.col("text"), F.xxhash64("text").alias("copy"))
+    return documents.select(F.col("doc_id").cast("long"), F.col("text"), F.hash("text").alias("copy"))
 
 
 def same_document(left: DataFrame, right: DataFrame) -> Column:

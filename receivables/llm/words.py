@@ -43,15 +43,15 @@ class Words(NamedTuple):
     first: np.ndarray  # one more than there are texts
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about :data:`SLICE_BYTES` of text each, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text each, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = utf8(batch[column])
+        _, offsets = utf8(batch["text"])
         row = 0
         while row < batch.num_rows:
-            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
 
