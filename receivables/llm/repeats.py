@@ -7,10 +7,12 @@ many times the corpus, so windows travel in groups:
 
 1. In each window the run of ``seed`` units with the smallest hash is its
    anchor. Equal windows have equal anchors, and neighbouring windows mostly
-   share one. All windows around an anchor form a *block*.
-2. Spark sorts the blocks by anchor. A block that equals an earlier block is
-   repeated as a whole. An anchor with one block only is unique: done.
-3. Where different blocks meet in one anchor, the first of each is taken apart
+   share one. All windows that reach far to the left of an anchor form a *block*,
+   and so do the others, which reach far to its right. The block's key is the
+   anchor with the text on that side.
+2. Spark sorts the blocks by key. A block that equals an earlier block is
+   repeated as a whole. A key with one block only is unique: done.
+3. Where different blocks meet in one key, the first of each is taken apart
    into its windows, and Spark sorts those.
 
 Repeats within one slice of a task are settled there, so a passage that a third
@@ -87,19 +89,21 @@ def repeated_stretches(documents: DataFrame, units: Callable[[pa.Array], Units],
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], units, length: int, seed: int) -> Iterator[pa.RecordBatch]:
+    reach = (length - seed) // 2
     for batch in slices(batches, _SLICE):
         values, first = units(batch["text"])
         parts = []
         for begin in range(0, max(0, first[-1] - length + 1), _SECTION):
             levels = doubled(values(begin, begin + _SECTION + length - 1), length)
-            seeds = levels[seed.bit_length() - 1]
             inside = _fits(first - begin, len(levels[0]) - length + 1, length)
-            anchors = _anchors(seeds, length - seed + 1)
-            same = inside[1:] & inside[:-1] & (anchors[1:] == anchors[:-1])
+            anchors = _anchors(levels[seed.bit_length() - 1], length - seed + 1)
+            left = anchors - np.arange(len(anchors)) >= reach
+            same = inside[1:] & inside[:-1] & (anchors[1:] == anchors[:-1]) & (left[1:] == left[:-1])
             low = np.flatnonzero(inside & ~np.concatenate([[False], same]))
             span = np.flatnonzero(inside & ~np.concatenate([same, [False]])) - low
             block = pair(run_hashes(levels, length, low), run_hashes(levels, length, low + span) + span.astype(np.uint64))
-            parts.append((begin + low, span, seeds[anchors[low]], block))
+            anchor = run_hashes(levels, seed + reach, anchors[low] - reach * left[low])
+            parts.append((begin + low, span, anchor, block))
         if parts:
             yield _rows(batch, first, *map(np.concatenate, zip(*parts, strict=True)))
 
