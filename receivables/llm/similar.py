@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from receivables.llm.components import components
 from receivables.llm.tables import keyed, same_document, written
 from receivables.llm.words import doubled, mix, run_hashes, slices, utf8, words
+from receivables.operators.joins import broadcast_if_small
 
 _SLOTS = 1 << 19
 _LEADERS = 16
@@ -72,53 +73,50 @@ def without_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80)
 
 def _links(texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between sets, enough to connect every component."""
-    postings = distinct.select("set", "n_shingles", F.explode("first").alias("element"))
-    shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("set").alias("leader")).filter("members > 1")
-    postings = written(postings.join(shared.select("element", "leader"), "element"), "postings")
-    wanted = distinct.join(postings.select("set").distinct(), "set", "left_semi").select("set", "place.doc_id", "place.copy", "second")
-    shingles = written(
-        texts.join(wanted, same_document(texts, wanted))
-        .select("set", "second", "text")
-        .mapInArrow(partial(_shingles, n=n), "set long, second array<long>, shingles array<long>")
-        .dropDuplicates(["set"]),
-        "shingles",
-    )
-    pairs = postings.filter("set != leader").select("set", "n_shingles", "leader").distinct()
-    links = written(_verified(pairs, shingles, percent), "links")
-    postings = postings.filter("set != leader").select("element", "set", "n_shingles")
+    member = F.struct("set", "n_shingles")
+    postings = distinct.select(member.alias("member"), F.explode("first").alias("element"))
+    shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("member").alias("leader")).filter("members > 1").drop("members")
+    postings = written(postings.join(shared, "element").filter("member != leader"), "postings")
+    links = _verified(postings, texts, distinct, n, percent)
     while True:
         groups = components(links)
         element = Window.partitionBy("element")
         postings = written(
-            postings.join(groups, postings["set"] == groups["node"], "left")
-            .withColumn("component", F.coalesce("component", "set"))
+            postings.join(groups, F.col("member.set") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "member.set"))
             .withColumn("mixed", F.min("component").over(element) != F.max("component").over(element))
             .filter("mixed")
-            .withColumn("rank", F.row_number().over(element.orderBy("set")))
-            .select("element", "set", "n_shingles", "component", "rank"),
+            .withColumn("rank", F.row_number().over(element.orderBy("member")))
+            .select("element", "member", "component", "rank"),
             "postings",
         )
         if postings.isEmpty():
             return links
-        leaders = postings.filter(F.col("rank") <= _LEADERS).select("element", F.col("set").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"))
-        pairs = postings.join(leaders, "element").filter("rank > before and component != other").select("set", "n_shingles", "leader").distinct()
-        links = links.unionAll(written(_verified(pairs, shingles, percent), "links"))
-        postings = postings.filter(F.col("rank") > _LEADERS).select("element", "set", "n_shingles")
-
-
-def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Those ``set, leader`` pairs that pass the second order's filter and then have enough in common."""
-    one = shingles.select("set", F.col("second").alias("second_a"), F.col("shingles").alias("a"))
-    other = shingles.select(F.col("set").alias("leader"), F.col("second").alias("second_b"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    alike = F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent
-    return (
-        pairs.join(one, "set")
-        .join(other, "leader")
-        .filter(alike & F.arrays_overlap("second_a", "second_b"))
-        .filter(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
-        .select(F.col("set").alias("a"), F.col("leader").alias("b"))
+        leaders = postings.filter(F.col("rank") <= _LEADERS).select("element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"))
+        pairs = postings.join(leaders, "element").filter("rank > before and component != other")
+        links = links.unionAll(_verified(pairs, texts, distinct, n, percent))
+        postings = postings.filter(F.col("rank") > _LEADERS).select("element", "member")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs of ``member`` and ``leader`` that have enough in common, as ``a`` and ``b``.
+
+    Sizes and the second order leave few pairs; only their texts are read again.
+    """
+    sizes = F.least("member.n_shingles", "leader.n_shingles"), F.greatest("member.n_shingles", "leader.n_shingles")
+    pairs = pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
+    one, other = (distinct.select(F.col("set").alias(x), F.col("second").alias(f"second_{x}")) for x in "ab")
+    pairs = written(pairs.join(one, "a").join(other, "b").filter(F.arrays_overlap("second_a", "second_b")).select("a", "b"), "pairs")
+    wanted = distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "place.doc_id", "place.copy")
+    wanted = broadcast_if_small(written(wanted, "wanted"))
+    shingles = written(
+        texts.join(wanted, same_document(texts, wanted)).select("set", "text").mapInArrow(partial(_shingles, n=n), "set long, shingles array<long>").dropDuplicates(["set"]),
+        "shingles",
     )
+    one, other = (shingles.select(F.col("set").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    alike = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * percent
+    return written(pairs.join(one, "a").join(other, "b").filter(alike).select("a", "b"), "links")
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -181,7 +179,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: n
 def _shingles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = _lists([x.view(np.int64) for x in _sets(batch["text"], n)])
-        yield pa.RecordBatch.from_arrays([batch["set"], batch["second"], found], ["set", "second", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["set"], found], ["set", "shingles"])
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
