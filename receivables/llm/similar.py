@@ -7,10 +7,10 @@ Every order puts elements that many documents share last, so that a common
 passage brings no pairs together.
 
 Copies fall together first, as they have the same set. Within the groups that
-share an element, documents are compared with a few leaders at a time. What links
-to a leader has joined its component, and only documents of different components
-are compared further: a large group of near copies takes as many comparisons as
-it has members, and no link between components is missed.
+share an element, documents are compared with one leader, then with more of them
+at a time. What links to a leader has joined its component, and only documents of
+different components are compared further: a large group of near copies takes few
+comparisons for each member, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -77,7 +77,11 @@ def _links(texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataF
     postings = distinct.select(member.alias("member"), F.explode("first").alias("element"))
     shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("member").alias("leader")).filter("members > 1").drop("members")
     postings = written(postings.join(shared, "element").filter("member != leader"), "postings")
-    links = _verified(postings, texts, distinct, n, percent)
+    # Once each with the first leader it meets: this brings most groups of near copies together.
+    first = postings.groupBy("member").agg(F.min("leader").alias("leader"))
+    links, n_leaders = _verified(first, texts, distinct, n, percent), _LEADERS
+    own = postings.select("element", F.col("leader").alias("member")).distinct()
+    postings = postings.select("element", "member").unionAll(own)
     while True:
         groups = components(links)
         element = Window.partitionBy("element")
@@ -92,10 +96,11 @@ def _links(texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataF
         )
         if postings.isEmpty():
             return links
-        leaders = postings.filter(F.col("rank") <= _LEADERS).select("element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"))
+        leaders = postings.filter(F.col("rank") <= n_leaders).select("element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"))
         pairs = postings.join(leaders, "element").filter("rank > before and component != other")
         links = links.unionAll(_verified(pairs, texts, distinct, n, percent))
-        postings = postings.filter(F.col("rank") > _LEADERS).select("element", "member")
+        postings = postings.filter(F.col("rank") > n_leaders).select("element", "member")
+        n_leaders *= 8
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
