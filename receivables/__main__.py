@@ -3,7 +3,8 @@
     python -m receivables --tables /data/receivables --root /reports/receivables
     python -m receivables --tables ... --root ... --as-of "2026-03-02 11:00:00" --years 2025 2026
 
-Without ``--as-of`` the run time is now. The job prints one line per bundle
+Without ``--as-of`` the run time is now. Intermediate tables go to
+``spark.checkpoint.dir``, or to ``_work`` under the report folder if it is unset. The job prints one line per bundle
 dataset with its row count and whether the bundle was published.
 """
 
@@ -15,7 +16,6 @@ import datetime as dt
 from receivables.plans.run import ReportParams, run_weekly
 from receivables.session import build_session
 from receivables.sources.tables import load_tables
-from receivables.sources.validation import read_raw_tables, require_join_keys
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
         unstaffed_after_days=args.unstaffed_after_days,
     )
     spark = build_session("receivables-weekly")
-    require_join_keys(read_raw_tables(spark, args.tables))
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(f"{args.root.rstrip('/')}/_work")
     result = run_weekly(spark, load_tables(spark, args.tables), as_of, args.root, params)
     for row in result.collect():
         print(f"{row['dataset']}\t{row['rows']}\t{'published' if row['published'] else 'not published'}")

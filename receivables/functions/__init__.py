@@ -1,51 +1 @@
-"""Scalar column builders shared by every report."""
-
-from receivables.functions.dates import (
-    age_days,
-    age_days_of_timestamp,
-    as_of_literal,
-    calendar_days,
-    date_text_form,
-    day_month_year,
-    in_years,
-    is_blank,
-    issued_state,
-    lenient_date,
-    strict_date,
-    to_datetime,
-    year_ranges,
-)
-from receivables.functions.text import (
-    COLLECTED_STATUSES,
-    NULL_NAME,
-    PENDING_STATUSES,
-    display_name,
-    full_name,
-    is_collected,
-    is_pending,
-    matches_any,
-)
-
-__all__ = [
-    "COLLECTED_STATUSES",
-    "NULL_NAME",
-    "PENDING_STATUSES",
-    "age_days",
-    "age_days_of_timestamp",
-    "as_of_literal",
-    "calendar_days",
-    "date_text_form",
-    "day_month_year",
-    "display_name",
-    "full_name",
-    "in_years",
-    "is_blank",
-    "is_collected",
-    "is_pending",
-    "issued_state",
-    "lenient_date",
-    "matches_any",
-    "strict_date",
-    "to_datetime",
-    "year_ranges",
-]
+"""Column builders for dates, status words and names."""

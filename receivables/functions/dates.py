@@ -24,11 +24,11 @@ from pyspark.sql import types as T
 # Shapes of a date written as text: a four-digit year other than 0000, then
 # month and day of one or two digits, separated by hyphens. White space is the
 # Java set. Group 1 is the date text handed to the parser.
-STRICT_DATE_PATTERN = r"^((?!0000)\d{4}-\d{1,2}-\d{1,2})$"
+STRICT_DATE_PATTERN = r"^((?!0000)\d{4}-\d{1,2}-\d{1,2})\z"
 LENIENT_DATE_PATTERN = r"^[ \t\n\x0B\f\r]*((?!0000)\d{4}-\d{1,2}-\d{1,2})"
 DATE_FORMAT = "yyyy-M-d"
 
-SECONDS_PER_DAY = 86_400
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -121,8 +121,8 @@ def age_days(issued_on: Column | str, as_of: _dt.datetime | _dt.date | str) -> C
 
 def age_days_of_timestamp(issued: Column | str, as_of: _dt.datetime | _dt.date | str) -> Column:
     """Whole elapsed days, rounded down, for an issue time that carries a time of day."""
-    elapsed = F.timestamp_diff("SECOND", _col(issued).cast("timestamp_ntz"), as_of_literal(as_of))
-    return F.floor(elapsed / F.lit(SECONDS_PER_DAY)).cast("bigint")
+    elapsed = F.timestamp_diff("MICROSECOND", _col(issued).cast("timestamp_ntz"), as_of_literal(as_of))
+    return F.floor(elapsed / F.lit(MICROSECONDS_PER_DAY)).cast("bigint")
 
 
 def issue_age_days(issued_at: Column | str, dtype: T.DataType | None, as_of) -> Column:
@@ -146,19 +146,20 @@ def day_month_year(c: Column | str) -> Column:
     return F.date_format(_col(c), "dd-MM-yyyy")
 
 
-def year_ranges(years) -> list[tuple[_dt.date, _dt.date]]:
-    """Half-open date ranges, one per run of consecutive years.
+def year_ranges(years) -> list[tuple[_dt.date, _dt.date | None]]:
+    """Half-open date ranges, one per run of consecutive years; the one that ends with year 9999 has no end.
 
     A range test on a date column reaches the Parquet scan as a pushed filter,
     where ``year(c) IN (...)`` does not.
     """
     ordered = sorted({int(y) for y in years})
-    ranges: list[tuple[_dt.date, _dt.date]] = []
+    ranges: list[tuple[_dt.date, _dt.date | None]] = []
     for y in ordered:
+        end = _dt.date(y + 1, 1, 1) if y < _dt.MAXYEAR else None
         if ranges and ranges[-1][1].year == y:
-            ranges[-1] = (ranges[-1][0], _dt.date(y + 1, 1, 1))
+            ranges[-1] = (ranges[-1][0], end)
         else:
-            ranges.append((_dt.date(y, 1, 1), _dt.date(y + 1, 1, 1)))
+            ranges.append((_dt.date(y, 1, 1), end))
     return ranges
 
 
@@ -170,7 +171,7 @@ def in_years(date_col: Column | str, years) -> Column:
         return F.lit(False)
     test = None
     for lo, hi in ranges:
-        part = (d >= F.lit(lo)) & (d < F.lit(hi))
+        part = (d >= F.lit(lo)) & (d < F.lit(hi)) if hi else d >= F.lit(lo)
         test = part if test is None else (test | part)
     return test
 
@@ -193,6 +194,7 @@ def raw_in_years(c: Column | str, dtype: T.DataType | None, years) -> Column | N
     value = _col(c)
     test = None
     for lo, hi in year_ranges(years):
-        part = (value >= _year_bound(lo, dtype)) & (value < _year_bound(hi, dtype))
+        part = value >= _year_bound(lo, dtype)
+        part = part & (value < _year_bound(hi, dtype)) if hi else part
         test = part if test is None else (test | part)
     return test if test is not None else F.lit(False)

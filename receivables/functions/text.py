@@ -2,8 +2,9 @@
 
 Statuses and service types are typed by hand, so they are compared the way the
 source database compares them: ignoring letter case and accents, but not
-spaces or punctuation. Spark's ICU collation ``UNICODE_CI_AI`` does exactly
-that and keeps the comparison a JVM expression.
+spaces or punctuation. Spark's ICU collation ``UNICODE_CI_AI`` does that and
+keeps the comparison a JVM expression. It also ignores invisible characters and
+character width, so the text must first consist of ordinary characters.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 # Collation that ignores letter case and accents; spaces still count.
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
+# Printable ASCII, accented Latin letters and combining accents.
+ORDINARY_TEXT = r"\A[\x20-\x7E\u00C0-\u024F\u1E00-\u1EFF\u0300-\u036F]*\z"
+
 # Status words of the collection workflow, as the reports match them.
 PENDING_STATUSES = ("PENDIENTE",)
 COLLECTED_STATUSES = ("COBRADA TOTAL", "COBRADA PARCIAL")
@@ -38,7 +42,7 @@ def matches_any(c: Column | str, words: Iterable[str]) -> Column:
     words = list(words)
     if not words:
         return F.lit(False)
-    return folded.isin(*words)
+    return folded.isin(*words) & _col(c).rlike(ORDINARY_TEXT)
 
 
 def is_pending(status: Column | str, statuses: Iterable[str] = PENDING_STATUSES) -> Column:

@@ -296,7 +296,7 @@ def overdue_invoices_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY_A
     """Stream the invoices table through the overdue report and return the sink's rows."""
     t = load_tables(spark, tables_dir)
     paths = _stream_paths(spark, "overdue_invoices_stream", side=True)
-    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parquet*")
+    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parque[t]")
     streams.overdue_invoices_stream(source, t.invoice_tags, t.payers, t.services, as_of, paths)
     return spark.read.parquet(paths.output)
 
@@ -305,7 +305,7 @@ def collected_on_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the invoices table through the collected-on-time report and return the sink's rows."""
     t = load_tables(spark, tables_dir)
     paths = _stream_paths(spark, "collected_on_time_stream")
-    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parquet*")
+    source = streams.invoice_stream(spark, f"{tables_dir.rstrip('/')}/invoices.parque[t]")
     streams.collected_on_time_stream(source, t.invoice_tags, t.payers, t.services, paths)
     return spark.read.parquet(paths.output)
 
@@ -314,7 +314,7 @@ def unstaffed_services_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY
     """Stream the assignments table into the keyed unstaffed-services table and return it in order."""
     t = load_tables(spark, tables_dir)
     paths = _stream_paths(spark, "unstaffed_services_stream")
-    source = streams.assignment_stream(spark, f"{tables_dir.rstrip('/')}/assignments.parquet*")
+    source = streams.assignment_stream(spark, f"{tables_dir.rstrip('/')}/assignments.parque[t]")
     streams.unstaffed_services_stream(source, t.services, as_of, paths)
     return streams.read_unstaffed_table(spark, paths.output)
 

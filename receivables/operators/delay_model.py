@@ -2,8 +2,8 @@
 
 The model is a per-payer quantile estimate learned from collected invoices:
 the median delay predicts the payment date of a submitted pending invoice,
-the 90th percentile gives a late bound. Payers with too few collected
-invoices fall back to the quantiles over all payers. Learning is one
+the 90th percentile gives a late bound. Each payer's quantiles are blended with
+those over all payers, and count the more the more invoices it has paid. Learning is one
 partial aggregation of mergeable quantile sketches, so it scales with the
 number of invoices, and prediction is a join of pending invoices to a
 payer-sized table.
@@ -23,14 +23,14 @@ from receivables.operators import rollups as R
 from receivables.operators.joins import broadcast_if_small
 from receivables.session import checkpoint_root
 
-# Fewest collected invoices for a payer's own quantiles to be used.
-MIN_PAYER_INVOICES = 5
+# How many of a payer's own invoices weigh as much as the quantiles over all payers.
+PRIOR_INVOICES = 5
 
 
 def fit_delay_model(
     training: DataFrame,
     *,
-    min_payer_invoices: int = MIN_PAYER_INVOICES,
+    prior_invoices: int = PRIOR_INVOICES,
     accuracy: int = R.PERCENTILE_ACCURACY,
 ) -> DataFrame:
     """Learn per-payer delay quantiles from rows of (payer_id, days_to_payment).
@@ -43,9 +43,12 @@ def fit_delay_model(
     overall = training.agg(F.count(F.lit(1)).alias("training_invoices"), q.alias("q")).select(
         F.lit(None).cast("bigint").alias("payer_id"), "training_invoices", "q"
     )
+    usual = overall.first()["q"] or [None, None]
+    share = F.col("training_invoices") / (F.col("training_invoices") + F.lit(int(prior_invoices)))
+    blended = F.array(*(F.round(F.col("q")[i] * share + F.lit(usual[i]) * (1 - share)) for i in range(2)))
     return (
-        per_payer.where(F.col("training_invoices") >= int(min_payer_invoices))
-        .unionByName(overall)
+        per_payer.withColumn("q", blended)
+        .unionByName(overall.withColumn("q", F.col("q").cast("array<double>")))
         .select(
             "payer_id",
             "training_invoices",
@@ -109,13 +112,13 @@ def payment_delay_model(
     *,
     pending_statuses: Iterable[str] = X.PENDING_STATUSES,
     collected_statuses: Iterable[str] = X.COLLECTED_STATUSES,
-    min_payer_invoices: int = MIN_PAYER_INVOICES,
+    prior_invoices: int = PRIOR_INVOICES,
 ) -> DataFrame:
     """Learn delays from collected invoices and predict payment of submitted pending ones."""
     checkpoint_root(invoices.sparkSession)
     model = fit_delay_model(
         training_delays(invoices, payers, services, collected_statuses=collected_statuses),
-        min_payer_invoices=min_payer_invoices,
+        prior_invoices=prior_invoices,
     ).checkpoint()
     return predict_payment_dates(model, submitted_pending(invoices, payers, services, pending_statuses=pending_statuses))
 

@@ -22,8 +22,6 @@ from receivables.operators.joins import broadcast_if_small
 
 # Accuracy of the approximate percentile sketches: rank error about n / 10,000.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the approximate distinct counts.
-DISTINCT_RSD = 0.01
 
 
 def _known_invoices(invoices: DataFrame, payers: DataFrame, services: DataFrame, where) -> DataFrame:
@@ -180,9 +178,8 @@ def distinct_students_pending_approx(
     as_of,
     *,
     pending_statuses: Iterable[str] = X.PENDING_STATUSES,
-    rsd: float = DISTINCT_RSD,
 ) -> DataFrame:
-    """Pending report rows per payer, exactly, and an estimate of their distinct students.
+    """Pending report rows per payer and their distinct students, both exact.
 
     A report row is an invoice row times its tag rows (at least one), so the
     tags are counted per invoice and joined as one row per key instead of
@@ -202,7 +199,7 @@ def distinct_students_pending_approx(
     )
     return fanned.groupBy("payer_id").agg(
         F.sum("report_rows").cast("bigint").alias("exact_rows"),
-        F.approx_count_distinct("student_id", rsd).alias("students"),
+        F.count_distinct("student_id").alias("students"),
     )
 
 

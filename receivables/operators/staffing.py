@@ -22,8 +22,8 @@ ACTIVE_STATE = 1
 EXCLUDED_STUDENT_IDS = (522,)
 UNSTAFFED_AFTER_DAYS = 60
 
-# Stand-in end for an open assignment when merging coverage periods.
-OPEN_END = "9999-12-31"
+# Stand-in end for an open assignment when merging coverage periods: later than any stored date.
+OPEN_END = "+10000-01-01"
 
 
 def eligible_services(
@@ -161,9 +161,9 @@ def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) ->
 
     Merging is associative, so it runs in two levels: first within each
     service and start year, then across the already merged periods of the
-    service. A service with a very long history is thus spread over one task
-    per year, and the second level only sees a few periods per year.
-    Repeated rows are collapsed (and counted) before either level.
+    service. Assignments with the same start always merge, so they are collapsed
+    (and counted) before either level: a task sees at most one row for each day
+    of a service's year, however long its history is.
     """
     open_end = F.lit(OPEN_END).cast("date")
     usable = (
@@ -174,7 +174,7 @@ def staffing_coverage_intervals(assignments: DataFrame, services: DataFrame) ->
         )
         .select("service_id", "started_on", F.coalesce("ended_on", open_end).alias("end_on"))
     )
-    covers = usable.groupBy("service_id", "started_on", "end_on").agg(F.count(F.lit(1)).alias("repeats"))
+    covers = usable.groupBy("service_id", "started_on").agg(F.max("end_on").alias("end_on"), F.count(F.lit(1)).alias("repeats"))
     by_year = _merge_covers(covers.withColumn("start_year", F.year("started_on")), ["service_id", "start_year"])
     periods = _merge_covers(by_year.drop("start_year"), ["service_id"])
     return periods.select(

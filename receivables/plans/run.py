@@ -62,20 +62,20 @@ class ReportParams:
 
 
 def _classified(tables: Tables, as_of, p: ReportParams) -> DataFrame:
-    """Enriched rows of pending or collected invoices with every flag the reports test."""
+    """Enriched rows of pending invoices and of those collected on time, with every flag the reports test."""
     invoices = tables.invoices
     types = {c: inv.column_type(invoices, c) for c in ("issued_at", "submitted_on", "paid_on")}
     pending = X.is_pending("status", p.pending_statuses)
     collected = X.is_collected("status", p.collected_statuses)
-    rows = inv.enrich_invoices(
-        invoices, tables.invoice_tags, tables.payers, tables.services, where=pending | collected
-    )
     strict = D.strict_date("issued_at", types["issued_at"])
     lenient_issue = D.lenient_date("issued_at", types["issued_at"])
     sent = D.lenient_date("submitted_on", types["submitted_on"])
     paid = D.lenient_date("paid_on", types["paid_on"])
     in_years = (lambda c: D.in_years(c, p.years)) if p.years is not None else (lambda c: c.isNotNull())
-    window = int(p.collected_within_days)
+    paid_in_window = F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, int(p.collected_within_days)))
+    # Collected invoices count only when paid in time, so the others never reach the joins.
+    on_time = collected & in_years(lenient_issue) & paid_in_window
+    rows = inv.enrich_invoices(invoices, tables.invoice_tags, tables.payers, tables.services, where=pending | on_time)
     age = D.issue_age_days("issued_at", types["issued_at"], as_of)
     return rows.select(
         *inv.ENRICHED_COLUMNS,
@@ -88,9 +88,7 @@ def _classified(tables: Tables, as_of, p: ReportParams) -> DataFrame:
         lenient_issue.alias("issued_lenient"),
         sent.alias("submitted_date"),
         paid.alias("paid_date"),
-        F.coalesce(
-            (F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, window))), F.lit(False)
-        ).alias("paid_in_window"),
+        F.coalesce(paid_in_window, F.lit(False)).alias("paid_in_window"),
     )
 
 
@@ -204,7 +202,10 @@ def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
     sent = D.lenient_date("submitted_on", types["submitted_on"])
     paid = D.lenient_date("paid_on", types["paid_on"])
     in_years = (lambda c: D.in_years(c, p.years)) if p.years is not None else (lambda c: c.isNotNull())
-    window = int(p.collected_within_days)
+    paid_in_window = F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, int(p.collected_within_days)))
+    # Collected invoices count only when paid in time, so the others never reach the joins.
+    on_time = collected & in_years(lenient_issue) & paid_in_window
+    rows = inv.enrich_invoices(invoices, tables.invoice_tags, tables.payers, tables.services, where=pending | on_time)
     return known.join(tag_rows, "invoice_key", "left").select(
         F.greatest(F.coalesce("tag_rows", F.lit(0)), F.lit(1)).alias("weight"),
         F.coalesce(pending, F.lit(False)).alias("is_pending"),
@@ -213,9 +214,7 @@ def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
         D.issue_age_days("issued_at", types["issued_at"], as_of).alias("age_days"),
         F.coalesce(in_years(strict), F.lit(False)).alias("strict_in_years"),
         F.coalesce(in_years(lenient_issue), F.lit(False)).alias("lenient_in_years"),
-        F.coalesce(
-            (F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, window))), F.lit(False)
-        ).alias("paid_in_window"),
+        F.coalesce(paid_in_window, F.lit(False)).alias("paid_in_window"),
     )
 
 

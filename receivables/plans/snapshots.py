@@ -3,10 +3,8 @@
 Both are plain Parquet folders written through Spark's committers, so they
 work the same on any shared file system:
 
-* the ageing history is partitioned by ``run_date`` and written with dynamic
-  partition overwrite, so a run replaces only its own date and a stopped run
-  leaves nothing a reader sees (uncommitted output stays in a hidden staging
-  folder);
+* the ageing history has one folder for each ``run_date``; a run replaces its own
+  date's folder, also when it has no rows, and touches no other;
 * the staged invoices are versioned: a merge writes the merged table as a new
   version folder next to the old one, and a reader takes the newest version
   listed in the table's commit log. A table is never overwritten while it is read.
@@ -14,6 +12,7 @@ work the same on any shared file system:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +30,7 @@ COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 def append_ageing_snapshot(pending_ageing: DataFrame, history_path: str, as_of) -> DataFrame:
     """Write one run's pending ageing into its ``run_date`` partition and read that partition back."""
     run_date = to_datetime(as_of).date()
-    dated = pending_ageing.select(F.lit(run_date).alias(HISTORY_PARTITION), *pending_ageing.columns)
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(HISTORY_PARTITION)
-        .parquet(history_path)
-    )
+    pending_ageing.write.mode("overwrite").parquet(f"{history_path.rstrip('/')}/{HISTORY_PARTITION}={run_date}")
     return read_ageing_snapshot(pending_ageing.sparkSession, history_path, run_date, pending_ageing.schema)
 
 
@@ -74,7 +67,9 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path.rstrip('/')}/{COMMIT_LOG}")
         found = log.agg(F.collect_set("version").alias("v")).first()["v"]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(int(v) for v in found or [])
 
@@ -93,7 +88,14 @@ def write_staged(df: DataFrame, table_path: str) -> int:
     spark = df.sparkSession
     versions = _versions(spark, table_path)
     version = (versions[-1] + 1) if versions else 0
-    df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{VERSION_PREFIX}{version}")
+    while True:
+        try:
+            df.write.mode("error").parquet(f"{table_path.rstrip('/')}/{VERSION_PREFIX}{version}")
+            break
+        except AnalysisException as error:  # a stopped run has left a folder of this number
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1
     spark.createDataFrame([(version,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{table_path.rstrip('/')}/{COMMIT_LOG}"
     )

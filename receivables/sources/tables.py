@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from receivables.schemas import SOURCE_TABLES
+from receivables.sources.validation import require_join_keys
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,5 +47,11 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str, *, declared: bool = True) -> Tables:
-    """All five tables under ``root`` (one ``NAME.parquet`` each)."""
+    """All five tables under ``root`` (one ``NAME.parquet`` each).
+
+    A declared read would fill a missing column with NULL, so the join keys in the
+    files' own schemas are checked first; this reads no data.
+    """
+    if declared:
+        require_join_keys({name: read_table(spark, root, name, declared=False) for name in SOURCE_TABLES})
     return Tables(**{name: read_table(spark, root, name, declared=declared) for name in SOURCE_TABLES})
