@@ -7,10 +7,16 @@ Every order puts elements that many documents share last, so that a common
 passage brings no pairs together.
 
 Copies fall together first, as they have the same set. Within the groups that
-share an element, documents are compared with one leader, then with more of them
-at a time. What links to a leader has joined its component, and only documents of
-different components are compared further: a large group of near copies takes few
-comparisons for each member, and no link between components is missed.
+share an element, documents are compared with one leader. What links to a leader
+has joined its component, and only documents of different components are compared
+further.
+
+A large group can hold many variants of one text that are a little too far apart
+to link. They share nearly all of their elements, so they are grouped anew by how
+they differ from a leader: two of them can only link if these differences have
+much in common, and the changes that each variant made on its own rarely do. What
+still meets is compared with more leaders at a time, until no link between
+components can be missing.
 """
 
 from __future__ import annotations
@@ -52,8 +58,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         sets.filter("n_shingles > 0").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("place"), *(F.first(x).alias(x) for x in ("n_shingles", "first", "second"))),
         "distinct",
     )
-    links = _links(texts, distinct, n, percent)
-    members = components(links)
+    members = _grouped(texts, distinct, n, percent, common)
     groups = sets.join(members, sets["set"] == members["node"], "left").select("doc_id", "copy", "n_shingles", F.coalesce("component", "set").alias("group"))
     lowest = groups.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     return (
@@ -71,36 +76,59 @@ def without_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80)
     return kept.dropDuplicates(["doc_id", "_copy"]).select(*(f"`{x}`" for x in documents.columns))
 
 
-def _links(texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links between sets, enough to connect every component."""
+def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """The ``component`` of every set (``node``) that links with another."""
     member = F.struct("set", "n_shingles")
     postings = distinct.select(member.alias("member"), F.explode("first").alias("element"))
     shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("member").alias("leader")).filter("members > 1").drop("members")
     postings = written(postings.join(shared, "element").filter("member != leader"), "postings")
     # Once each with the first leader it meets: this brings most groups of near copies together.
-    first = postings.groupBy("member").agg(F.min("leader").alias("leader"))
-    links, n_leaders = _verified(first, texts, distinct, n, percent), _LEADERS
+    links = _verified(postings.groupBy("member").agg(F.min("leader").alias("leader")), texts, distinct, n, percent)
     own = postings.select("element", F.col("leader").alias("member")).distinct()
-    postings = postings.select("element", "member").unionAll(own)
+    postings = _mixed(postings.select("element", "member").unionAll(own), components(links))
+    compared = written(_compared(postings, texts, distinct, n, percent, common), "compared")
+    links = links.unionAll(compared.filter("alike").select("a", "b"))
+    postings = compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", F.inline("places"))
+    n_leaders = _LEADERS
     while True:
+        rank = F.row_number().over(Window.partitionBy("element").orderBy(F.desc("leads"), "changes", "member"))
         groups = components(links)
-        element = Window.partitionBy("element")
-        postings = written(
-            postings.join(groups, F.col("member.set") == F.col("node"), "left")
-            .withColumn("component", F.coalesce("component", "member.set"))
-            .withColumn("mixed", F.min("component").over(element) != F.max("component").over(element))
-            .filter("mixed")
-            .withColumn("rank", F.row_number().over(element.orderBy("member")))
-            .select("element", "member", "component", "rank"),
-            "postings",
-        )
+        postings = written(_mixed(postings, groups).withColumn("rank", rank), "postings")
         if postings.isEmpty():
-            return links
-        leaders = postings.filter(F.col("rank") <= n_leaders).select("element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"))
-        pairs = postings.join(leaders, "element").filter("rank > before and component != other")
+            return groups
+        leaders = postings.filter(F.col("leads") & (F.col("rank") <= n_leaders)).select(
+            "element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"), F.col("changes").alias("changes_b"), F.col("left").alias("left_b")
+        )
+        # What two differences share begins at the first place they share, so at most the rest of each is common.
+        needed = (F.col("changes") + F.col("changes_b")) * (100 + percent) - (F.col("member.n_shingles") + F.col("leader.n_shingles")) * (100 - percent)
+        enough = F.least("left", "left_b") * 2 * (100 + percent) >= needed
+        pairs = postings.join(leaders, "element").filter("rank > before and component != other and changes >= changes_b").filter(enough)
         links = links.unionAll(_verified(pairs, texts, distinct, n, percent))
-        postings = postings.filter(F.col("rank") > n_leaders).select("element", "member")
-        n_leaders *= 8
+        postings = postings.filter(F.col("rank") > n_leaders).drop("rank", "component")
+        n_leaders *= 64
+
+
+def _mixed(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``postings`` with each member's ``component``, where an element has several, and a member that leads if that is known."""
+    element = Window.partitionBy("element")
+    found = (
+        postings.join(groups, F.col("member.set") == F.col("node"), "left")
+        .withColumn("component", F.coalesce("component", "member.set"))
+        .withColumn("mixed", F.min("component").over(element) != F.max("component").over(element))
+    )
+    if "leads" in postings.columns:
+        found = found.withColumn("mixed", F.col("mixed") & F.max("leads").over(element))
+    return found.filter("mixed").select(*postings.columns, "component")
+
+
+def _compared(postings: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Each member ``a`` with the leader ``b`` of its elements: whether they link, and where to look for other partners."""
+    leaders = postings.groupBy("element").agg(F.min("member").alias("leader"))
+    pairs = postings.join(leaders, "element").filter("member != leader").select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
+    return _with_shingles(written(pairs, "pairs"), texts, distinct, n).mapInArrow(
+        partial(_differences, percent=percent, common=common),
+        "a long, b long, n_shingles long, alike boolean, changes long, places array<struct<element: long, left: long, leads: boolean>>",
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
@@ -112,6 +140,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, p
     pairs = pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
     one, other = (distinct.select(F.col("set").alias(x), F.col("second").alias(f"second_{x}")) for x in "ab")
     pairs = written(pairs.join(one, "a").join(other, "b").filter(F.arrays_overlap("second_a", "second_b")).select("a", "b"), "pairs")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    alike = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * percent
+    return written(_with_shingles(pairs, texts, distinct, n).filter(alike).select("a", "b"), "links")
+
+
+def _with_shingles(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int) -> DataFrame:
+    """``a, b, shingles_a, shingles_b`` for each pair of sets."""
     wanted = distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "place.doc_id", "place.copy")
     wanted = broadcast_if_small(written(wanted, "wanted"))
     shingles = written(
@@ -119,9 +154,48 @@ def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, p
         "shingles",
     )
     one, other = (shingles.select(F.col("set").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    alike = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * percent
-    return written(pairs.join(one, "a").join(other, "b").filter(alike).select("a", "b"), "links")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "shingles_a", "shingles_b")
+
+
+def _differences(batches: Iterator[pa.RecordBatch], percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How each set ``a`` differs from its leader ``b``, as far as a third set that links to ``a`` must differ likewise.
+
+    Sets x and y link if their difference has at most ``less / more`` of their sizes' sum. It is also what their
+    differences from the leader don't share, so those must share the rest. Of two that do not both link to the
+    leader, the one with fewer changes leads: it needs few places, and the other one has to look at more.
+    """
+    less, more = 100 - percent, 100 + percent
+    for batch in batches:
+        rows = [], [], [], []
+        places = [], [], []
+        sets = ([np.asarray(x.values).view(np.uint64) for x in batch[f"shingles_{side}"]] for side in "ab")
+        for leader, own, base in zip(batch["b"].to_pylist(), *sets, strict=True):
+            added, removed = np.setdiff1d(own, base, assume_unique=True), np.setdiff1d(base, own, assume_unique=True)
+            size, usual, changes = len(own), len(base), len(added) + len(removed)
+            alike = changes * more <= less * (size + usual)
+            elements = np.concatenate([added, removed])
+            # Rare elements first, then those that the leader does not have.
+            order = common[elements % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58) | elements >> np.uint64(7)
+            order[len(added) :] |= np.uint64(1 << 57)
+            largest = min(size * 100 // percent, usual + changes)
+            shared = -((less * (largest + size) - more * (changes + max(changes, abs(largest - usual)))) // (2 * more))
+            if alike:  # so the other one has too many changes to link to the leader
+                shared = max(shared, (changes * more + less * (usual - size)) // (2 * more) + 1)
+            leading = changes - max(shared, 1) + 1
+            looking = changes - max(changes - less * (size + size * 100 // percent) // more, 1) + 1
+            elements = elements[np.argsort(order)[: max(leading, looking)]]
+            at = np.arange(len(elements))
+            for column, value in zip(rows, (size, alike, changes, len(elements)), strict=True):
+                column.append(value)
+            for column, value in zip(places, (mix(elements ^ np.uint64(leader % 2**64)).view(np.int64), changes - at, at < leading), strict=True):
+                column.append(value)
+        if rows[0]:
+            places = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in places], ["element", "left", "leads"])
+            offsets = pa.array(np.concatenate([[0], np.cumsum(rows[3])]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], pa.array(rows[0], pa.int64()), pa.array(rows[1]), pa.array(rows[2], pa.int64()), pa.ListArray.from_arrays(offsets, places)],
+                ["a", "b", "n_shingles", "alike", "changes", "places"],
+            )
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:

@@ -54,6 +54,25 @@ def test_same_components_as_all_pairs(spark, rows, n, percent):
     assert len(got) == len(rows)
 
 
+def test_variants_of_one_text_around_the_threshold(spark):
+    """Changed, dropped and added words, and a passage that half of the variants add."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base, passage, texts = [word() for _ in range(150)], [word() for _ in range(8)], []
+    for i in range(400):
+        copy = list(texts[rng.randrange(i)]) if i % 4 == 3 else list(base)
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = ([word()], [], [copy[at], word()])[i % 3 if i % 5 else rng.randrange(3)]
+        texts.append(copy + passage if i % 2 else copy)
+    rows = list(enumerate(map(" ".join, texts)))
+    for n, percent in ((3, 90), (5, 80)):
+        got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), n, percent).collect()
+        want = brute(rows, n, percent)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+        assert 10 < len({component for _, component in want.values()}) < 390
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g"
     rows = [(3, text, 1), (3, text, 1), (5, text.upper(), 2), (7, None, 3), (8, None, 4), (None, text, 5)]
