@@ -11,12 +11,12 @@ share an element, documents are compared with one leader. What links to a leader
 has joined its component, and only documents of different components are compared
 further.
 
-A large group can hold many variants of one text that are a little too far apart
-to link. They share nearly all of their elements, so they are grouped anew by how
-they differ from a leader: two of them can only link if these differences have
-much in common, and the changes that each variant made on its own rarely do. What
-still meets is compared with more leaders at a time, until no link between
-components can be missing.
+In a small group, all that remain are compared. A large one can hold many variants
+of one text that are a little too far apart to link. They share nearly all of their
+elements, so they are grouped anew by how they differ from a leader: two of them can
+only link if these differences have much in common, and the changes that each
+variant made on its own rarely do. What still meets is compared with more leaders
+at a time, until no link between components can be missing.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from receivables.llm.words import doubled, mix, run_hashes, slices, utf8, words
 from receivables.operators.joins import broadcast_if_small
 
 _SLOTS = 1 << 19
-_LEADERS = 16
+_LEADERS = 32
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -85,10 +85,12 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
     # Once each with the first leader it meets: this brings most groups of near copies together.
     links = _verified(postings.groupBy("member").agg(F.min("leader").alias("leader")), texts, distinct, n, percent)
     own = postings.select("element", F.col("leader").alias("member")).distinct()
-    postings = _mixed(postings.select("element", "member").unionAll(own), components(links))
-    compared = written(_compared(postings, texts, distinct, n, percent, common), "compared")
+    members = F.count("*").over(Window.partitionBy("element"))
+    postings = written(_mixed(postings.select("element", "member").unionAll(own), components(links)).withColumn("members", members), "postings")
+    small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
+    compared = written(_compared(postings.filter(F.col("members") > _LEADERS), texts, distinct, n, percent, common), "compared")
     links = links.unionAll(compared.filter("alike").select("a", "b"))
-    postings = compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", F.inline("places"))
+    postings = small.unionAll(compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", F.inline("places")))
     n_leaders = _LEADERS
     while True:
         rank = F.row_number().over(Window.partitionBy("element").orderBy(F.desc("leads"), "changes", "member"))
