@@ -86,15 +86,16 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
     links = _verified(postings.groupBy("member").agg(F.min("leader").alias("leader")), texts, distinct, n, percent)
     own = postings.select("element", F.col("leader").alias("member")).distinct()
     members = F.count("*").over(Window.partitionBy("element"))
-    postings = written(_mixed(postings.select("element", "member").unionAll(own), components(links)).withColumn("members", members), "postings")
+    groups = components(links)
+    postings = written(_mixed(postings.select("element", "member").unionAll(own), groups).withColumn("members", members), "postings")
     small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
     compared = written(_compared(postings.filter(F.col("members") > _LEADERS), texts, distinct, n, percent, common), "compared")
-    links = links.unionAll(compared.filter("alike").select("a", "b"))
+    links = compared.filter("alike").select("a", "b")
     postings = small.unionAll(compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", F.inline("places")))
     n_leaders = _LEADERS
     while True:
         rank = F.row_number().over(Window.partitionBy("element").orderBy(F.desc("leads"), "changes", "member"))
-        groups = components(links)
+        groups = components(links.unionAll(groups))
         postings = written(_mixed(postings, groups).withColumn("rank", rank), "postings")
         if postings.isEmpty():
             return groups
@@ -105,7 +106,7 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
         needed = (F.col("changes") + F.col("changes_b")) * (100 + percent) - (F.col("member.n_shingles") + F.col("leader.n_shingles")) * (100 - percent)
         enough = F.least("left", "left_b") * 2 * (100 + percent) >= needed
         pairs = postings.join(leaders, "element").filter("rank > before and component != other and changes >= changes_b").filter(enough)
-        links = links.unionAll(_verified(pairs, texts, distinct, n, percent))
+        links = _verified(pairs, texts, distinct, n, percent)
         postings = postings.filter(F.col("rank") > n_leaders).drop("rank", "component")
         n_leaders *= 64
 
