@@ -15,7 +15,8 @@ In a small group, all that remain are compared. A large one can hold many varian
 of one text that are a little too far apart to link. They share nearly all of their
 elements, so they are grouped anew by how they differ from a leader: two of them can
 only link if these differences have much in common, and the changes that each
-variant made on its own rarely do. What still meets is compared with more leaders
+variant made on its own rarely do. Short sketches of the differences rule out most
+of the pairs that share too little. What still meets is compared with more leaders
 at a time, until no link between components can be missing.
 """
 
@@ -36,6 +37,7 @@ from receivables.operators.joins import broadcast_if_small
 
 _SLOTS = 1 << 19
 _LEADERS = 32
+_SKETCH_BITS = 512
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -88,10 +90,10 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
     members = F.count("*").over(Window.partitionBy("element"))
     groups = components(links)
     postings = written(_mixed(postings.select("element", "member").unionAll(own), groups).withColumn("members", members), "postings")
-    small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
+    small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), F.array_repeat(F.lit(0).cast("long"), _SKETCH_BITS // 64).alias("sketch"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
     compared = written(_compared(postings.filter(F.col("members") > _LEADERS), texts, distinct, n, percent, common), "compared")
     links = compared.filter("alike").select("a", "b")
-    postings = small.unionAll(compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", F.inline("places")))
+    postings = small.unionAll(compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", "sketch", F.inline("places")))
     n_leaders = _LEADERS
     while True:
         rank = F.row_number().over(Window.partitionBy("element").orderBy(F.desc("leads"), "changes", "member"))
@@ -100,12 +102,15 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
         if postings.isEmpty():
             return groups
         leaders = postings.filter(F.col("leads") & (F.col("rank") <= n_leaders)).select(
-            "element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"), F.col("changes").alias("changes_b"), F.col("left").alias("left_b")
+            "element", F.col("member").alias("leader"), F.col("component").alias("other"), F.col("rank").alias("before"), F.col("changes").alias("changes_b"), F.col("left").alias("left_b"), F.col("sketch").alias("sketch_b")
         )
         # What two differences share begins at the first place they share, so at most the rest of each is common.
-        needed = (F.col("changes") + F.col("changes_b")) * (100 + percent) - (F.col("member.n_shingles") + F.col("leader.n_shingles")) * (100 - percent)
+        allowed = (F.col("member.n_shingles") + F.col("leader.n_shingles")) * (100 - percent)
+        needed = (F.col("changes") + F.col("changes_b")) * (100 + percent) - allowed
         enough = F.least("left", "left_b") * 2 * (100 + percent) >= needed
-        pairs = postings.join(leaders, "element").filter("rank > before and component != other and changes >= changes_b").filter(enough)
+        # Each bit that only one sketch has stands for a shingle, or more, that only one of the two sets has.
+        apart = F.aggregate(F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+        pairs = postings.join(leaders, "element").filter("rank > before and component != other and changes >= changes_b").filter(enough & (apart * (100 + percent) <= allowed))
         links = _verified(pairs, texts, distinct, n, percent)
         postings = postings.filter(F.col("rank") > n_leaders).drop("rank", "component")
         n_leaders *= 64
@@ -130,7 +135,7 @@ def _compared(postings: DataFrame, texts: DataFrame, distinct: DataFrame, n: int
     pairs = postings.join(leaders, "element").filter("member != leader").select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
     return _with_shingles(written(pairs, "pairs"), texts, distinct, n).mapInArrow(
         partial(_differences, percent=percent, common=common),
-        "a long, b long, n_shingles long, alike boolean, changes long, places array<struct<element: long, left: long, leads: boolean>>",
+        "a long, b long, n_shingles long, alike boolean, changes long, sketch array<long>, places array<struct<element: long, left: long, leads: boolean>>",
     )
 
 
@@ -170,13 +175,16 @@ def _differences(batches: Iterator[pa.RecordBatch], percent: int, common: np.nda
     less, more = 100 - percent, 100 + percent
     for batch in batches:
         rows = [], [], [], []
-        places = [], [], []
+        places, sketches = ([], [], []), []
         sets = ([np.asarray(x.values).view(np.uint64) for x in batch[f"shingles_{side}"]] for side in "ab")
         for leader, own, base in zip(batch["b"].to_pylist(), *sets, strict=True):
             added, removed = np.setdiff1d(own, base, assume_unique=True), np.setdiff1d(base, own, assume_unique=True)
             size, usual, changes = len(own), len(base), len(added) + len(removed)
             alike = changes * more <= less * (size + usual)
             elements = np.concatenate([added, removed])
+            bits = np.zeros(_SKETCH_BITS, bool)
+            bits[elements % np.uint64(_SKETCH_BITS)] = True
+            sketches.append(np.packbits(bits).view(np.int64))
             # Rare elements first, then those that the leader does not have.
             order = common[elements % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58) | elements >> np.uint64(7)
             order[len(added) :] |= np.uint64(1 << 57)
@@ -196,8 +204,8 @@ def _differences(batches: Iterator[pa.RecordBatch], percent: int, common: np.nda
             places = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in places], ["element", "left", "leads"])
             offsets = pa.array(np.concatenate([[0], np.cumsum(rows[3])]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch["a"], batch["b"], pa.array(rows[0], pa.int64()), pa.array(rows[1]), pa.array(rows[2], pa.int64()), pa.ListArray.from_arrays(offsets, places)],
-                ["a", "b", "n_shingles", "alike", "changes", "places"],
+                [batch["a"], batch["b"], pa.array(rows[0], pa.int64()), pa.array(rows[1]), pa.array(rows[2], pa.int64()), _lists(sketches), pa.ListArray.from_arrays(offsets, places)],
+                ["a", "b", "n_shingles", "alike", "changes", "sketch", "places"],
             )
 
 
