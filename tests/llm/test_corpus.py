@@ -1,5 +1,6 @@
 """The other corpus operators and the pipeline, on invented texts."""
 
+import math
 import os
 import random
 import re
@@ -117,6 +118,27 @@ def test_target_like_texts_score_lower_unseen(spark):
     assert better > 0.95 and got[900] is None and got[901] is None
 
 
+def test_losses_match_plain_counts_of_words_and_pairs(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 5000}" for _ in range(rng.randint(1, 80))) for _ in range(200)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [(text or "").split() for text in texts]
+    pairs = [list(zip(["", *x], x)) for x in split]
+
+    def loss(i, others):
+        one, two = Counter(w for k in others for w in split[k]), Counter(p for k in others for p in pairs[k])
+        seen = Counter(a for k in others for a, _ in pairs[k])
+        alone = lambda w: (one[w] + 1) / (one.total() + len({w for x in split for w in x}))
+        return -sum(math.log((two[a, w] + 20 * alone(w)) / (seen[a] + 20)) for a, w in pairs[i]) / len(split[i])
+
+    for chunk_bytes in (1 << 20, 2000):
+        got = {r.doc_id: r for r in language.cross_entropy_difference(docs, docs.filter("doc_id < 50"), chunk_bytes).collect()}
+        assert len(got) == len(texts)
+        for i in (0, 7, 49, 50, 120, 199):
+            assert got[i].background_loss == pytest.approx(loss(i, set(range(202)) - {i}))
+            assert got[i].target_loss == pytest.approx(loss(i, set(range(50)) - {i}))
+
+
 def test_notices_are_confirmed_by_wording(spark):
     texts = {
         1: "Some words. Licensed under the Apache License, Version 2.0. More.",
