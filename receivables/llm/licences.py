@@ -1,9 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
-A block of text that follows a notice's wording becomes much smaller when the
-notice serves as the compressor's dictionary. Candidate blocks are compressed
-with every template, the largest saving wins, and the words that differ from
-the winner's confirm or refuse it.
+A sentence that follows a notice's wording becomes much smaller when the notice
+serves as the compressor's dictionary. Words of the templates themselves point to
+candidates, which may run across single line breaks. Those that keep the wording
+and name the same licence, variant and version are compressed with each such
+template, and the largest saving wins.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from receivables.llm.words import slices
 
 # Usual short notices by SPDX identifier.
 NOTICES = {
+    "All-rights-reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -30,48 +33,113 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
 }
-# A sentence or line is a candidate if it has one of these stems.
-CUES = r"licen[cs]|copyright|redistribut|permission|permitted"
-_BLOCK = re.compile(r"[^\n]+?(?:[.!?](?=\s|$)|(?=\n)|$)")
+# Other wordings, and licences that are usually given in full. Each sentence is a template.
+_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+TEXTS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "BSD-3-Clause": f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. {_WARRANTY}""",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "GPL-2.0": "Licensed under GPL 2.",
+    "GPL-3.0": "Licensed under GPL 3.",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
+# Words that tell licences apart, each with the name it stands for.
+_NAMES = {x: x for x in ("apache", "mit", "bsd", "isc", "gpl", "lgpl", "agpl", "mpl", "cc", "nc", "sa", "nd", "later")} | {
+    "gnu": "gpl", "gplv": "gpl", "lesser": "lgpl", "lgplv": "lgpl", "affero": "agpl", "agplv": "agpl", "mozilla": "mpl", "creative": "cc",
+    "noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd",
+}
+# A sentence ends at a full stop or a blank line, not at a line break.
+_END = re.compile(r"[.!?](?<!\bv\.)(?=\s|$)|\n[^\S\n]*(?=\n)")
+
+
+def _templates(notices: Mapping[str, str], texts: Mapping[str, str]) -> list[tuple[str, str]]:
+    """(licence, sentence) of all wordings, with an SPDX tag for each licence."""
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in {**notices, **texts}]
+    return sorted({(name, text[a:b].strip()) for name, text in [*notices.items(), *texts.items(), *tags] for a, b in _sentences(text)})
+
+
+def _sentences(text: str) -> list[tuple[int, int]]:
+    ends = [0, *(m.end() for m in _END.finditer(text)), len(text)]
+    return [(a, b) for a, b in zip(ends, ends[1:], strict=False) if text[a:b].strip()]
+
 
+def _names(text: str) -> set[str]:
+    """Names of licences and variants, and version numbers without a final zero."""
+    found = re.findall(r"[a-z]+|(?<![\d.])\d{1,2}(?:\.\d+)*", text.lower())
+    return {_NAMES[x] for x in found if x in _NAMES} | {re.sub(r"(\.0)+$", "", x) for x in found if x[0].isdigit()}
 
-def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, cues: str = CUES, most_changed: float = 0.34) -> DataFrame:
-    """One row for each notice found: ``doc_id, start, end, licence, saved, changed, missing, added``.
+
+def _cues(sentence: str) -> list[str]:
+    """Words of which a candidate has at least one: all spellings of the licence's name, or else the template's two longest words."""
+    if name := next((x for x in _NAMES.values() if x in _names(sentence)), None):
+        return [word for word, stands_for in _NAMES.items() if stands_for == name]
+    return sorted(set(re.findall(r"[a-z]+", sentence.lower())), key=lambda x: (-len(x), x))[:2]
+
+
+def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, texts: Mapping[str, str] = TEXTS, most_changed: float = 0.34) -> DataFrame:
+    """One row for each sentence of a notice: ``doc_id, start, end, licence, saved, changed, missing, added``.
 
     ``start`` and ``end`` are characters of the whole text. ``saved`` is the share of
-    the block's compressed size that the template saves, ``changed`` the share of
+    the sentence's compressed size that the template saves, ``changed`` the share of
     words that differ from it, ignoring case and punctuation, and ``missing`` and
-    ``added`` are those words. Blocks with more than ``most_changed`` are no
-    notices. Null texts have none; a repeated row is searched each time.
+    ``added`` are those words. Sentences with more than ``most_changed`` are no
+    notices, nor are those that name another licence, variant or version than the
+    template. Null texts have none; a repeated row is searched each time.
     """
-    templates = dict(sorted(notices.items()))
+    templates: dict[str, list] = {}
+    for name, sentence in _templates(notices, texts):
+        for word in _cues(sentence):
+            templates.setdefault(word, []).append((name, sentence, _words(sentence), _names(sentence)))
+    cues = rf"(?i)\b(?:{'|'.join(sorted(templates))})(?=[0-9]|\b)"
+    reach = 2 * max(len(x[1]) for group in templates.values() for x in group)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-        primed = {
-            name: zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, text in templates.items()
-        }
-        wording = {name: _words(text) for name, text in templates.items()}
-        cue = re.compile(cues, re.IGNORECASE)
+
+        @cache
+        def primed(sentence: str) -> zstandard.ZstdCompressor:
+            wording = zstandard.ZstdCompressionDict(sentence.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            return zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=wording)
+
+        cue = re.compile(cues)
         for batch in slices(batches):
             found = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for start, end in _blocks(text, cue):
-                    block = text[start:end].encode()
-                    alone = len(plain.compress(block))
-                    sizes = {name: len(compressor.compress(block)) for name, compressor in primed.items()}
-                    best = min(sizes.values())
-                    changes = [(*_changes(wording[name], _words(text[start:end])), name) for name, size in sizes.items() if size <= best + 2]
-                    changed, missing, added, name = min(changes, key=lambda x: (x[0], x[3]))
-                    if changed <= most_changed:
-                        found.append((doc_id, start, end, name, 1 - sizes[name] / alone, changed, missing, added))
+                done = 0
+                for match in cue.finditer(text):
+                    if match.start() < done:
+                        continue
+                    fits = []
+                    lines = _lines(text, done, match.start(), reach)
+                    there = set(_words(text[lines[0][0] : lines[-1][1]]))
+                    for name, sentence, wording, names in templates[match[0].lower()]:
+                        # With fewer words in common, more than ``most_changed`` would differ.
+                        if sum(x in there for x in wording) * (1 + most_changed) < len(wording) * (1 - most_changed):
+                            continue
+                        start, end, *changes = _fitted(text, lines, match.start(), wording)
+                        if changes[0] <= most_changed and (not names or names == _names(text[start:end])):
+                            block = text[start:end].encode()
+                            fits.append((len(primed(sentence).compress(block)) / len(plain.compress(block)), start, end, name, changes))
+                    if fits:
+                        # Sizes are whole bytes, so near ties go to the wording with fewer changes.
+                        least = min(x[0] for x in fits)
+                        share, start, done, name, changes = min((x for x in fits if x[0] <= least + 0.05), key=lambda x: (x[4][0], x[3]))
+                        found.append((doc_id, start, done, name, 1 - share, *changes))
             if found:
                 yield pa.RecordBatch.from_pylist([dict(zip(_FOUND.names, row, strict=True)) for row in found], _FOUND)
 
-    cued = documents.select(F.col("doc_id").cast("long"), "text").filter(F.col("text").rlike(f"(?i){cues}"))
+    cued = documents.select(F.col("doc_id").cast("long"), "text").filter(F.col("text").rlike(cues))
     return cued.mapInArrow(search, "doc_id long, start long, end long, licence string, saved double, changed double, missing string, added string")
 
 
@@ -81,19 +149,24 @@ _FOUND = pa.schema(
 )
 
 
-def _blocks(text: str, cue: re.Pattern) -> Iterator[tuple[int, int]]:
-    """Sentences and lines with a cue."""
-    done = 0
-    for match in cue.finditer(text):
-        if match.start() < done:
-            continue
-        line = text.rfind("\n", done, match.start()) + 1 or done
-        for block in _BLOCK.finditer(text, line):
-            done = block.end()
-            if done > match.start():
-                start = block.start() + len(block[0]) - len(block[0].lstrip())
-                yield start, done
+def _lines(text: str, done: int, at: int, reach: int) -> list[tuple[int, int]]:
+    """Lines of the sentence around a place, without the space around them, as far as a template can reach."""
+    start = max([done, at - reach, *(m.end() for m in _END.finditer(text, max(done, at - reach), at) if m.end() < at)])
+    end = _END.search(text, at, at + reach)
+    return [m.span() for m in re.compile(r"[^\s](?:[^\n]*[^\s])?").finditer(text, start, end.end() if end else at + reach)]
+
+
+def _fitted(text: str, lines: list[tuple[int, int]], at: int, wording: list[str]) -> tuple[int, int, float, str, str]:
+    """The run of lines around a place that differs least from a template, and how it differs."""
+    first = last = next(i for i, (_, end) in enumerate(lines) if at < end)
+    best = _changes(wording, _words(text[slice(*lines[first])]))
+    while True:
+        for a, b in ((first - 1, last), (first, last + 1)):
+            if a >= 0 and b < len(lines) and (changes := _changes(wording, _words(text[lines[a][0] : lines[b][1]])))[0] < best[0]:
+                first, last, best = a, b, changes
                 break
+        else:
+            return lines[first][0], lines[last][1], *best
 
 
 def _words(text: str) -> list[str]:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -152,6 +153,24 @@ def test_notices_are_confirmed_by_wording(spark):
     assert texts[1][got[0].start : got[0].end] == licences.NOTICES["Apache-2.0"]
 
 
+def test_notices_keep_their_licence_across_lines_and_in_full(spark):
+    permission = licences.TEXTS["MIT"].split("\n\n")[0]
+    texts = {
+        1: ("Some words.\nAll rights reserved.", ["All-rights-reserved"]),
+        2: ("# SPDX-License-Identifier: MIT\nimport this", ["MIT"]),
+        3: ("Title\n\n" + textwrap.fill(permission, 60), ["MIT"]),
+        4: ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        5: ("This work is licensed under the GNU General Public\nLicense, version 3.", ["GPL-3.0"]),
+        6: ("Licensed under the Apache License, Version 1.1.", []),
+        7: ("\n\n".join(licences.TEXTS["BSD-3-Clause"].split(". ")), ["BSD-3-Clause"] * 6),
+    }
+    got = licences.find_notices(spark.createDataFrame([(k, v[0]) for k, v in texts.items()], "doc_id long, text string")).collect()
+    for k, (_, names) in texts.items():
+        assert [r.licence for r in got if r.doc_id == k] == names, k
+    for name, sentence in licences._templates(licences.NOTICES, licences.TEXTS):
+        assert any(re.search(rf"(?i)\b{cue}(?=[0-9]|\b)", sentence) for cue in licences._cues(sentence)), name
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rng = random.Random(7)
     clean = [sentence(rng, 80) for _ in range(40)]
