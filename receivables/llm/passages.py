@@ -1,10 +1,7 @@
-"""Substring deduplication over words: compacting the de Bruijn graph of all texts.
+"""Substring deduplication over words: removes long passages that also start earlier in the corpus.
 
-Each run of ``length`` words is an edge of the graph. Neighbouring edges around
-one anchor travel as one compacted path. Spark joins paths at their anchors:
-where all paths of an anchor agree, the graph does not branch there and they
-stay compact; where they differ, they are taken apart into single edges. The
-source coordinates that each path carries tell which occurrence comes first.
+Windows of words are grouped around anchors chosen by content and compared in
+Spark, as :mod:`receivables.llm.repeats` describes.
 """
 
 from __future__ import annotations

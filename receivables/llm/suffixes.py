@@ -1,10 +1,7 @@
-"""Substring deduplication over bytes: prefix doubling on the suffixes of all texts.
+"""Substring deduplication over bytes: removes long strings that also start earlier in the corpus.
 
-Suffixes are ranked by growing prefixes. A prefix of twice the length is a pair
-of ranks, so a task builds them by doubling. Spark sorts position-rank pairs at
-growing offsets: first 32 bytes at positions chosen by content, then the whole
-neighbourhood, then the full length. A position whose rank is unique drops out
-at once, and no position is ranked beyond the length that counts as a repeat.
+Windows of bytes are grouped around anchors chosen by content and compared in
+Spark, as :mod:`receivables.llm.repeats` describes.
 """
 
 from __future__ import annotations
