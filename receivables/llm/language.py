@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from receivables.llm.tables import written
 from receivables.llm.words import pair, utf8, words
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 
 
 def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
