@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # Collation that ignores letter case and accents; spaces still count.
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
-# Printable ASCII, accented Latin letters and combining accents.
-ORDINARY_TEXT = r"\A[\x20-\x7E\u00C0-\u024F\u1E00-\u1EFF\u0300-\u036F]*\z"
+# Printable ASCII, accented Latin letters and combining accents; U+034F among them is no accent but invisible.
+ORDINARY_TEXT = r"\A[\x20-\x7E\u00C0-\u024F\u1E00-\u1EFF\u0300-\u034E\u0350-\u036F]*\z"
 
 # Status words of the collection workflow, as the reports match them.
 PENDING_STATUSES = ("PENDIENTE",)

@@ -92,8 +92,7 @@ def unparsed_collection_dates(
     return parts[0].unionByName(parts[1]).distinct()
 
 
-# Runs of white space and ASCII punctuation, collapsed to one space when a
-# status is compared loosely.
+# Runs of white space and ASCII punctuation, left out when a status is compared loosely.
 LOOSE_SEPARATORS = r"[\s\p{Punct}]+"
 
 
@@ -105,17 +104,17 @@ def status_spelling_suggestions(
 ) -> DataFrame:
     """Stored statuses that match no status word, but would if spaces and punctuation were tidied.
 
-    Runs of spaces and punctuation become one space and the ends are trimmed
-    before the case- and accent-insensitive comparison. One row per such
+    Spaces and punctuation are left out on both sides of the case- and
+    accent-insensitive comparison, so missing spaces are found too. One row per such
     spelling with its row count and the word it was meant to be. Grouping by
     the stored spelling first means the comparisons run once per spelling.
     """
     words = list(pending_statuses) + list(collected_statuses)
     spellings = invoices.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-    loose = F.trim(F.regexp_replace("status", LOOSE_SEPARATORS, " "))
+    loose = F.regexp_replace("status", LOOSE_SEPARATORS, "")
     suggestion = None
     for word in words:
-        hit = F.collate(loose, X.CASE_ACCENT_INSENSITIVE) == F.lit(word)
+        hit = F.collate(loose, X.CASE_ACCENT_INSENSITIVE) == F.regexp_replace(F.lit(word), LOOSE_SEPARATORS, "")
         suggestion = F.when(hit, F.lit(word)) if suggestion is None else suggestion.when(hit, F.lit(word))
     exact = X.matches_any("status", words)
     return spellings.select("status", "rows", suggestion.alias("suggested_status")).where(

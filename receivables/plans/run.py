@@ -28,7 +28,7 @@ from receivables.schemas import (
     PENDING_COLUMNS,
     REJECTED_COLUMNS,
 )
-from receivables.session import new_work_dir
+from receivables.session import new_work_dir, remove_work_dir
 from receivables.sources.tables import Tables
 from receivables.sources.validation import require_join_keys
 
@@ -151,11 +151,15 @@ def _counts(classified: DataFrame, p: ReportParams) -> DataFrame:
 
 @dataclass
 class RunResult:
-    """What one run computed: lazy reports over the materialised rows, the invoice-side counts and the gate."""
+    """What one run computed: lazy reports over the materialised rows, the invoice-side counts and the gate.
+
+    The reports read the rows in ``work_dir``, so remove that only after the last of them.
+    """
 
     reports: dict[str, DataFrame]
     counts: dict[str, int]
     published: bool
+    work_dir: str | None = None
 
 
 def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, materialise: bool = True) -> RunResult:
@@ -169,15 +173,16 @@ def build_run(tables: Tables, as_of, params: ReportParams | None = None, *, mate
     p = params or ReportParams()
     require_join_keys(tables.as_dict())
     classified = _classified(tables, as_of, p)
+    path = None
     if materialise:
         spark = tables.invoices.sparkSession
-        path = f"{new_work_dir(spark, 'weekly-run')}/classified"
+        path = new_work_dir(spark, "weekly-run")
         classified.write.mode("overwrite").partitionBy(STATUS_CLASS).parquet(path)
         classified = spark.read.schema(classified.schema).parquet(path)
     reports = _reports_from(classified, tables.services, tables.assignments, as_of, p)
     counted = _counts(classified, p).first().asDict()
     published = counted["overdue_rows"] > 0 or counted["collected"] > 0
-    return RunResult(reports=reports, counts=counted, published=published)
+    return RunResult(reports=reports, counts=counted, published=published, work_dir=path)
 
 
 def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
@@ -191,11 +196,6 @@ def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
     types = {c: inv.column_type(invoices, c) for c in ("issued_at", "submitted_on", "paid_on")}
     pending = X.is_pending("status", p.pending_statuses)
     collected = X.is_collected("status", p.collected_statuses)
-    known = (
-        invoices.where(pending | collected)
-        .join(broadcast_if_small(tables.payers.select("payer_id")), "payer_id", "left_semi")
-        .join(tables.services.select("service_id"), "service_id", "left_semi")
-    )
     tag_rows = tables.invoice_tags.groupBy("invoice_key").agg(F.count(F.lit(1)).alias("tag_rows"))
     strict = D.strict_date("issued_at", types["issued_at"])
     lenient_issue = D.lenient_date("issued_at", types["issued_at"])
@@ -205,7 +205,11 @@ def _weighted_rows(tables: Tables, as_of, p: ReportParams) -> DataFrame:
     paid_in_window = F.col("submitted_on").isNotNull() & paid.between(sent, F.date_add(sent, int(p.collected_within_days)))
     # Collected invoices count only when paid in time, so the others never reach the joins.
     on_time = collected & in_years(lenient_issue) & paid_in_window
-    rows = inv.enrich_invoices(invoices, tables.invoice_tags, tables.payers, tables.services, where=pending | on_time)
+    known = (
+        invoices.where(pending | on_time)
+        .join(broadcast_if_small(tables.payers.select("payer_id")), "payer_id", "left_semi")
+        .join(tables.services.select("service_id"), "service_id", "left_semi")
+    )
     return known.join(tag_rows, "invoice_key", "left").select(
         F.greatest(F.coalesce("tag_rows", F.lit(0)), F.lit(1)).alias("weight"),
         F.coalesce(pending, F.lit(False)).alias("is_pending"),
@@ -299,6 +303,7 @@ def run_weekly(
             [lambda: result.reports["unstaffed_services"].count(), lambda: result.reports["rejected_dates"].count()],
             2,
         )
+    remove_work_dir(spark, result.work_dir)
     c = {**result.counts, "unstaffed": unstaffed, "rejected": rejected}
     rows = {
         "overdue_invoices": c["overdue_rows"],

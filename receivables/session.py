@@ -57,3 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder, for one run's output."""
     return f"{checkpoint_root(spark)}/receivables/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_work_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`new_work_dir` named in this run, once nothing reads it any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -71,3 +71,9 @@ def test_reports_stop_when_a_join_key_is_missing(spark, data_dir, tmp_path):
         table.drop("payer_id" if name == "invoices" else "none").limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(SchemaError, match="invoices.payer_id is missing"):
         load_tables(spark, str(tmp_path))
+
+
+def test_an_invisible_joiner_is_no_accent(spark):
+    # Made-up spellings: a combining accent, then an invisible joiner (U+034F).
+    rows = spark.createDataFrame([("PENDIÉNTE",), ("PENDIE\u034FNTE",)], "status string")
+    assert [r[0] for r in rows.select(X.is_pending("status")).collect()] == [True, False]

@@ -56,7 +56,7 @@ def test_unparsed_collection_dates(spark):
 
 def test_status_spelling_suggestions(spark):
     # Made-up status spellings, some deliberately mistyped.
-    statuses = ["PENDIENTE", "PENDIENTE ", "PENDIENTE ", "Cobrada  Total", "cobrada-parcial.", "ANULADA", None, "Pendiénte"]
+    statuses = ["PENDIENTE", "PENDIENTE ", "PENDIENTE ", "Cobrada  Total", "cobrada-parcial.", "ANULADA", None, "Pendiénte", "COBRADATOTAL", "PEN DIENTE"]
     rows = [(i, f"F-{i}", None, "2025-01-01", None, None, s, None, None, 1, 1) for i, s in enumerate(statuses)]
     t = make_tables(spark, invoices=rows)
     got = {r["status"]: (r["rows"], r["suggested_status"]) for r in qa.status_spelling_suggestions(t.invoices).collect()}
@@ -64,6 +64,8 @@ def test_status_spelling_suggestions(spark):
         "PENDIENTE ": (2, "PENDIENTE"),
         "Cobrada  Total": (1, "COBRADA TOTAL"),
         "cobrada-parcial.": (1, "COBRADA PARCIAL"),
+        "COBRADATOTAL": (1, "COBRADA TOTAL"),
+        "PEN DIENTE": (1, "PENDIENTE"),
     }
 
 

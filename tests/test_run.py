@@ -122,3 +122,14 @@ def test_empty_csv_dataset_keeps_its_header(spark):
     back = bundle.read_dataset(spark, root, EDGE_AS_OF, "overdue_invoices", fmt="csv")
     assert back.count() == 0
     assert back.columns[:3] == ["ID_Factura", "Importe", "Fecha de fact."]
+
+
+def test_run_leaves_no_intermediate_copy(spark, edge):
+    from pathlib import Path
+
+    from receivables.session import checkpoint_root
+
+    work = Path(checkpoint_root(spark).removeprefix("file:")) / "receivables"
+    before = set(work.glob("weekly-run-*"))
+    run.run_weekly(spark, edge, EDGE_AS_OF, new_work_dir(spark, "test-bundle"))
+    assert set(work.glob("weekly-run-*")) == before
