@@ -10,19 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from receivables.operators import billing
+from receivables.operators import collection_curve as curve
 from receivables.operators import delay_model as dm
 from receivables.operators import history as hist
 from receivables.operators import invoices as inv
 from receivables.operators import quality as qa
 from receivables.operators import rollups as ru
 from receivables.operators import staffing as stf
-from receivables.plans import run
+from receivables.operators import status_log as log
+from receivables.plans import export, run
 from receivables.plans import snapshots as snap
+from receivables.plans import status_log as log_update
 from receivables.plans.bundle import read_back, write_bundle
-from receivables.session import new_work_dir
+from receivables.session import new_work_dir, remove_work_dir
 from receivables.sources import validation as val
-from receivables.sources.tables import load_tables
+from receivables.sources.tables import load_status_log, load_tables
 from receivables.streaming import reports as streams
+from receivables.streaming import status_log as status_stream
 from receivables.streaming.reports import StreamPaths
 
 # Run time used when a job is given none: a Monday at the weekly run's hour.
@@ -268,6 +273,7 @@ def report_bundle_write(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF
     out = root or new_work_dir(spark, "bundle")
     result = run.build_run(load_tables(spark, tables_dir), as_of)
     write_bundle(spark, {n: result.reports[n] for n in run.BUNDLE_DATASETS}, out, as_of)
+    remove_work_dir(spark, result.work_dir)
     return read_back(spark, out, as_of, run.BUNDLE_DATASETS)
 
 
@@ -351,3 +357,80 @@ def assistant_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Printed invoice numbers shared by more than one invoice key."""
     return qa.invoice_number_collisions(load_tables(spark, tables_dir).invoices)
+
+
+def overdue_backlog_as_recorded(
+    spark: SparkSession, tables_dir: str, first_monday=REPLAY_FIRST_MONDAY, last_monday=REPLAY_LAST_MONDAY
+) -> DataFrame:
+    """The pending and overdue backlog as it really stood each Monday, from the log of status changes."""
+    t = load_tables(spark, tables_dir)
+    return log.overdue_backlog_as_recorded(
+        t.invoices, t.payers, t.services, load_status_log(spark, tables_dir), first_monday, last_monday
+    )
+
+
+def overdue_changes_between_runs(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, previous_as_of=None) -> DataFrame:
+    """Invoices that joined the overdue list since the previous weekly run, and why, and those that left it."""
+    t = load_tables(spark, tables_dir)
+    return log.overdue_changes_between_runs(
+        t.invoices, t.payers, t.services, load_status_log(spark, tables_dir), as_of, previous_as_of
+    )
+
+
+def overdue_list_from_status_stream(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Stream the log of status changes into the overdue list, which invoices enter and leave, and return the list."""
+    t = load_tables(spark, tables_dir)
+    paths = _stream_paths(spark, "overdue_list_from_status_stream")
+    source = status_stream.status_stream(spark, f"{tables_dir.rstrip('/')}/invoice_status_history.parque[t]")
+    status_stream.overdue_list_from_status_stream(source, t.invoices, t.payers, t.services, as_of, paths)
+    return status_stream.read_overdue_list(spark, paths.output)
+
+
+def payer_unpaid_curve(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Share of each payer's invoices still unpaid by days since submission, with open invoices counted in."""
+    t = load_tables(spark, tables_dir)
+    return curve.payer_unpaid_curve(t.invoices, t.payers, t.services, as_of)
+
+
+def collections_forecast_weekly(
+    spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, weeks: int = curve.FORECAST_WEEKS
+) -> DataFrame:
+    """Invoices and cash to expect from each payer in each of the coming weeks."""
+    t = load_tables(spark, tables_dir)
+    return curve.collections_forecast_weekly(t.invoices, t.payers, t.services, as_of, weeks=weeks)
+
+
+def status_log_update(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, log_path: str | None = None) -> DataFrame:
+    """Append an entry to the log for each invoice whose status differs from the last one recorded.
+
+    Without ``log_path`` the log under ``tables_dir`` stays as it is and a copy of it is continued.
+    """
+    if log_path is None:
+        log_path = new_work_dir(spark, "status-log")
+        load_status_log(spark, tables_dir).write.parquet(log_path)
+    return log_update.update_status_log(spark, load_tables(spark, tables_dir).invoices, log_path, as_of)
+
+
+def unbilled_service_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a service was not billed although it was billed before and after."""
+    t = load_tables(spark, tables_dir)
+    return billing.unbilled_service_months(t.invoices, t.services)
+
+
+def double_billed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service months claimed more than once, that no credit note takes back."""
+    return billing.double_billed_months(load_tables(spark, tables_dir).invoices)
+
+
+def labelled_report_export(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF, root: str | None = None) -> DataFrame:
+    """Write the four reports for people to read, under their display headers, and say what the files hold.
+
+    Nothing is written, and no row returned, in a week without anything to publish.
+    """
+    out = root or new_work_dir(spark, "export")
+    result = run.build_run(load_tables(spark, tables_dir), as_of)
+    if not result.published:
+        return spark.createDataFrame([], "dataset string, position int, header string, filled bigint")
+    export.write_export(result.reports, out, as_of)
+    remove_work_dir(spark, result.work_dir)
+    return export.describe_export(spark, out, as_of)

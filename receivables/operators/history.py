@@ -35,7 +35,8 @@ def _as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value).strip()[:10])
 
 
-def _weeks(spark: SparkSession, first_monday, last_monday, run_time: _dt.time) -> tuple[DataFrame, _dt.datetime]:
+def week_range(spark: SparkSession, first_monday, last_monday, run_time: _dt.time) -> tuple[DataFrame, _dt.datetime, int]:
+    """The weeks of a range (``week`` from 0, ``as_of``), the first run time and the number of weeks."""
     first = _as_date(first_monday)
     last = _as_date(last_monday)
     if last < first:
@@ -46,14 +47,10 @@ def _weeks(spark: SparkSession, first_monday, last_monday, run_time: _dt.time) -
         F.col("id").alias("week"),
         (D.as_of_literal(start) + F.make_dt_interval(F.col("id") * DAYS_PER_WEEK)).alias("as_of"),
     )
-    return weeks, start
+    return weeks, start, n_weeks
 
 
-def _week_count(first_monday, last_monday) -> int:
-    return (_as_date(last_monday) - _as_date(first_monday)).days // DAYS_PER_WEEK + 1
-
-
-def _first_week(value_at_start: Column, threshold: int) -> Column:
+def first_week_above(value_at_start: Column, threshold: int) -> Column:
     """First week index from which ``value_at_start + 7 * week > threshold`` (0 at the earliest)."""
     k = F.floor((F.lit(int(threshold)) - value_at_start) / F.lit(DAYS_PER_WEEK)) + F.lit(1)
     return F.greatest(k, F.lit(0)).cast("bigint")
@@ -78,14 +75,13 @@ def overdue_history_weekly(
     rows are counted per invoice instead of being joined row by row.
     """
     spark = invoices.sparkSession
-    weeks, start = _weeks(spark, first_monday, last_monday, run_time)
-    n_weeks = _week_count(first_monday, last_monday)
+    weeks, start, n_weeks = week_range(spark, first_monday, last_monday, run_time)
     issued_type = inv.column_type(invoices, "issued_at")
     strict = D.strict_date("issued_at", issued_type)
     test = inv.pending_filter(pending_statuses) & strict.isNotNull()
     if years is not None:
         test = test & D.in_years(strict, years)
-    first_week = _first_week(D.issue_age_days("issued_at", issued_type, start), overdue_after_days)
+    first_week = first_week_above(D.issue_age_days("issued_at", issued_type, start), overdue_after_days)
     rows = (
         invoices.where(test)
         .select("invoice_key", "payer_id", "service_id", first_week.alias("week"))
@@ -129,11 +125,10 @@ def unstaffed_history_weekly(
     per week elapsed.
     """
     spark = services.sparkSession
-    weeks, start = _weeks(spark, first_monday, last_monday, run_time)
-    n_weeks = _week_count(first_monday, last_monday)
+    weeks, start, n_weeks = week_range(spark, first_monday, last_monday, run_time)
     gaps = stf.last_assignment(services, assignments, start).where(F.col("gap_days").isNotNull())
     per_week = (
-        gaps.select(_first_week(F.col("gap_days"), unstaffed_after_days).alias("week"), "gap_days")
+        gaps.select(first_week_above(F.col("gap_days"), unstaffed_after_days).alias("week"), "gap_days")
         .where(F.col("week") < F.lit(n_weeks))
         .groupBy("week")
         .agg(F.count(F.lit(1)).alias("new_services"), F.max("gap_days").alias("largest_start_gap"))

@@ -60,6 +60,15 @@ ASSIGNMENTS = T.StructType(
     ]
 )
 
+# Log of status changes: one row per change, kept apart from the source relations.
+STATUS_LOG = T.StructType(
+    [
+        T.StructField("invoice_key", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+    ]
+)
+
 SOURCE_TABLES: dict[str, T.StructType] = {
     "invoices": INVOICES,
     "invoice_tags": INVOICE_TAGS,

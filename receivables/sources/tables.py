@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from receivables.schemas import SOURCE_TABLES
+from receivables.schemas import SOURCE_TABLES, STATUS_LOG
 from receivables.sources.validation import require_join_keys
 
 
@@ -55,3 +56,9 @@ def load_tables(spark: SparkSession, root: str, *, declared: bool = True) -> Tab
     if declared:
         require_join_keys({name: read_table(spark, root, name, declared=False) for name in SOURCE_TABLES})
     return Tables(**{name: read_table(spark, root, name, declared=declared) for name in SOURCE_TABLES})
+
+
+def load_status_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log of status changes under ``root``, with every column that it must have."""
+    found = read_table(spark, root, "invoice_status_history")
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in STATUS_LOG.fields])

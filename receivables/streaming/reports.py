@@ -56,7 +56,7 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _run(query, wait: bool):
+def run_stream(query, wait: bool):
     if wait:
         query.awaitTermination()
     return query
@@ -66,13 +66,13 @@ def _run(query, wait: bool):
 DEFAULT_INTERVAL = "1 minute"
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def with_trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def _start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str = DEFAULT_INTERVAL):
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(path)
+    return with_trigger(writer, available_now, interval).start(path)
 
 
 def overdue_invoices_stream(
@@ -103,7 +103,7 @@ def overdue_invoices_stream(
     rejects = inv.rejected_dates(invoices_stream, invoice_tags, payers, services)
     main = _start_file_sink(report, paths.output, paths.checkpoint, available_now, interval)
     side = _start_file_sink(rejects, paths.side_output, paths.side_checkpoint, available_now, interval)
-    return _run(main, wait), _run(side, wait)
+    return run_stream(main, wait), run_stream(side, wait)
 
 
 def collected_on_time_stream(
@@ -124,7 +124,7 @@ def collected_on_time_stream(
         invoices_stream, invoice_tags, payers, services,
         years=years, collected_within_days=collected_within_days,
     )
-    return _run(_start_file_sink(report, paths.output, paths.checkpoint, available_now, interval), wait)
+    return run_stream(_start_file_sink(report, paths.output, paths.checkpoint, available_now, interval), wait)
 
 
 def _unstaffed_rows(watched: DataFrame, summary: DataFrame, as_of, unstaffed_after_days: int) -> DataFrame:
@@ -185,7 +185,7 @@ def unstaffed_services_stream(
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(upsert)
     )
-    return _run(_trigger(writer, available_now, interval).start(), wait)
+    return run_stream(with_trigger(writer, available_now, interval).start(), wait)
 
 
 def read_unstaffed_table(spark: SparkSession, output: str) -> DataFrame:

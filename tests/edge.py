@@ -86,3 +86,21 @@ def multiset(df, columns=None):
 
     cols = columns or df.columns
     return Counter(tuple(r) for r in df.select(*cols).collect())
+
+
+def assert_same_rows(got, expected):
+    """The same rows in any order; numbers with fractions may differ by rounding."""
+    from collections import defaultdict
+
+    def grouped(rows):
+        out = defaultdict(list)
+        for row in rows:
+            exact = tuple(tuple(v) if isinstance(v, list) else "number" if isinstance(v, float) else v for v in row)
+            out[exact].append([v for v in row if isinstance(v, float)])
+        return out
+
+    got, expected = grouped(got), grouped(expected)
+    assert {k: len(v) for k, v in got.items()} == {k: len(v) for k, v in expected.items()}
+    for key, rows in expected.items():
+        for a, b in zip(sorted(got[key]), sorted(rows)):
+            assert all(abs(x - y) <= 1e-9 * max(1, abs(y)) for x, y in zip(a, b)), (key, a, b)

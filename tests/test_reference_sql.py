@@ -1,25 +1,17 @@
 """Each query with a reference SQL file beside its code returns the rows DuckDB computes from that SQL."""
 
 import os
-from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from receivables import jobs
+from tests.edge import assert_same_rows
 
 LIBRARY = Path(jobs.__file__).parent
 SQL_FILES = sorted(LIBRARY.glob("operators/*.sql")) + sorted(LIBRARY.glob("plans/*.sql"))
-TABLES = ("invoices", "invoice_tags", "payers", "services", "assignments")
-
-
-def _norm(value):
-    if isinstance(value, list):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, float):
-        return round(value, 9)
-    return value
+TABLES = ("invoices", "invoice_tags", "payers", "services", "assignments", "invoice_status_history")
 
 
 def test_every_sql_file_names_a_job():
@@ -37,6 +29,4 @@ def test_query_equals_its_sql(spark, data_dir, path, tables):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    expected = Counter(tuple(_norm(v) for v in row) for row in con.execute(path.read_text()).fetchall())
-    got = Counter(tuple(_norm(v) for v in row) for row in getattr(jobs, path.stem)(spark, folder).collect())
-    assert got == expected
+    assert_same_rows(getattr(jobs, path.stem)(spark, folder).collect(), con.execute(path.read_text()).fetchall())
