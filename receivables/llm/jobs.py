@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivables.llm import identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling
+from receivables.llm import filter_audit, identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling
 from receivables.llm.tables import read, written
 
 
@@ -81,3 +81,10 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what removing repeated 20-word passages leaves of its text."""
     kept = passages.remove_repeated_passages(read(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of the quality filters and step: what the filter removes, and what others had removed already."""
+    counts = filter_audit.failure_counts(filter_audit.measured(read(spark, folder, "documents")), read(spark, folder, "labels"))
+    columns = ["part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    return filter_audit.interactions(counts).select(*columns)
