@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivables.llm import filter_audit, identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling
+from receivables.llm import divergence, filter_audit, identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling
 from receivables.llm.tables import read, written
 
 
@@ -88,3 +88,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     counts = filter_audit.failure_counts(filter_audit.measured(read(spark, folder, "documents")), read(spark, folder, "labels"))
     columns = ["part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
     return filter_audit.interactions(counts).select(*columns)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source, how far every other source is in its use of words, and the terms that it overuses."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
