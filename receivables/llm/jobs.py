@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivables.llm import divergence, filter_audit, identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling
+from receivables.llm import divergence, filter_audit, identifiers, language, lengths, licences, mixing, passages, rules, similar, suffixes, tiling, word_encoding
 from receivables.llm.tables import read, written
 
 
@@ -93,3 +93,14 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Per language and source, how far every other source is in its use of words, and the terms that it overuses."""
     return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def word_encodings(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document, how many ids its words have, and digests of the ids and of the text decoded from them.
+
+    ``vocabulary`` is a tokenizer file; by default the one with word ends in the folder ``TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = word_encoding.decode(word_encoding.encode(read(spark, folder, "documents"), vocabulary), vocabulary)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -35,3 +35,19 @@ def keyed(documents: DataFrame) -> DataFrame:
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition between two tables with the key columns of :func:`keyed`; null ids match."""
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["copy"] == right["copy"])
+
+
+def shipped(spark: SparkSession, content: bytes, purpose: str) -> str:
+    """Give every executor a local copy of ``content``, by way of the shared checkpoint folder.
+
+    Returns the file's name for ``SparkFiles.get`` in a task. Executors that join later fetch it too.
+    """
+    location, context = new_work_dir(spark, purpose), spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    context.addFile(path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString())
+    return location.rsplit("/", 1)[1]

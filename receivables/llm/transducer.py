@@ -50,21 +50,24 @@ class Counts(NamedTuple):
     code_points: np.ndarray
 
 
-def count(data: np.ndarray, offsets: np.ndarray) -> Counts:
-    """Counts of the texts that lie between ``offsets`` in ``data``."""
+def run(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The marks of all bytes in ``data``, and where its words begin and end. Texts lie between ``offsets``."""
     classes = BYTE_CLASS[data]
-    after = NEXT_STATE[classes]
     before = np.zeros(len(data) + 1, np.uint8)
-    before[1:] = after
+    before[1:] = NEXT_STATE[classes]
     open_end = offsets[1:][(before[offsets[1:]] == INSIDE) & (np.diff(offsets) > 0)]
     before[offsets] = BETWEEN
     marks = MARKS[before[:-1], classes]
+    return marks, np.flatnonzero(marks & BEGINS), np.sort(np.concatenate([np.flatnonzero(marks & ENDS), open_end]))
+
+
+def count(data: np.ndarray, offsets: np.ndarray) -> Counts:
+    """Counts of the texts that lie between ``offsets`` in ``data``."""
+    marks, starts, ends = run(data, offsets)
 
     def per_text(mark: int) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(marks & mark), offsets))
 
-    starts = np.flatnonzero(marks & BEGINS)
-    ends = np.sort(np.concatenate([np.flatnonzero(marks & ENDS), open_end]))
     first = np.searchsorted(starts, offsets)
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     return Counts(
