@@ -12,15 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivables.llm.tables import written
+from receivables.llm.words import slices, utf8
 
-# A term: a run of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# A term is a run of ASCII letters, put into lower case, and of characters beyond ASCII. Other bytes become 0.
+TERM_BYTES = np.array([ord(chr(byte).lower()) if chr(byte).isalpha() else 0 for byte in range(0x80)] + [*range(0x80, 0x100)], np.uint8)
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
@@ -32,6 +33,30 @@ BLOCK_TERMS = 2048
 BLOCK_WEIGHTS = 1 << 22
 
 
+def term_lists(documents: DataFrame) -> DataFrame:
+    """``lang``, ``source`` and the ``tokens`` of each whole text: its terms, each after its language and a space."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = utf8(batch["text"])
+            mapped = TERM_BYTES[data]
+            inside = mapped > 0
+            apart = np.ones(len(data) + 1, bool)
+            apart[1:] = ~inside
+            apart[offsets] = True
+            starts = np.flatnonzero(apart[:-1] & inside)
+            first = np.searchsorted(starts, offsets).astype(np.int32)
+            # Without the bytes between them, terms follow one another.
+            places = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, inside.sum()).astype(np.int32)
+            terms = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(mapped[inside])])
+            langs = batch["lang"].take(pa.array(np.repeat(np.arange(len(batch)), np.diff(first))))
+            tokens = pa.ListArray.from_arrays(pa.array(first), pc.binary_join_element_wise(langs, terms, " "))
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], tokens], names=["lang", "source", "tokens"])
+
+    lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))
+    return documents.select(lang, source, "text").mapInArrow(split, "lang string, source string, tokens array<string>")
+
+
 def source_term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept term in each source of a language, and the kept terms.
 
@@ -41,9 +66,7 @@ def source_term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS)
     ``index``, ``lang`` and ``term``. Null texts, languages and sources are empty.
     The vocabulary passes through Spark's driver, so raise ``min_documents`` with the corpus.
     """
-    lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source", "text"))
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(TERM), F.lit(0))
-    tokens = documents.select(lang.alias("lang"), source.alias("source"), F.transform(found, lambda term: F.concat(lang, F.lit(" "), term)).alias("tokens"))
+    tokens = term_lists(documents)
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="vector", minDF=float(min_documents), vocabSize=2**31 - 1)
     model = vectorizer.fit(tokens)
     # A term has no space, so the last one divides it from its language.
