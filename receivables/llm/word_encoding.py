@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivables.llm.automaton import Lexicon, compiled
-from receivables.llm.tables import shipped
+from receivables.llm.tables import shipped, written
 from receivables.llm.transducer import run
 from receivables.llm.words import slices, utf8
 
@@ -101,7 +101,12 @@ def _special(tokenizer) -> tuple[bytes, ...]:
 
 
 def frequent_words(documents: DataFrame, whole: tuple[bytes, ...], limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The most frequent parts of words in all documents, in ascending order; of equally frequent ones the first."""
+    """The most frequent parts of words in all documents, ``limit`` at most, in ascending order.
+
+    Equally frequent ones come together or not at all: words are first counted by how
+    frequent they are, in steps of a twelfth or less, and only those above the last
+    step that fits reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
@@ -112,7 +117,14 @@ def frequent_words(documents: DataFrame, whole: tuple[bytes, ...], limit: int =
             yield pa.RecordBatch.from_arrays([counted.field(0), counted.field(1)], names=["word", "count"])
 
     counts = documents.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    return sorted(bytes(row.word) for row in counts.orderBy(F.col("count").desc(), "word").limit(limit).select("word").collect())
+    counts = written(counts.withColumn("step", F.floor(8 * F.log2("count"))), "word-counts")
+    least, total = None, 0
+    for step, words in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        total += words
+        if total > limit:
+            break
+        least = step
+    return sorted(counts.where(F.col("step") >= F.lit(least)).select("word").toArrow()["word"].to_pylist())
 
 
 def encode(documents: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
