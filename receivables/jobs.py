@@ -16,6 +16,7 @@ from receivables.operators import delay_model as dm
 from receivables.operators import history as hist
 from receivables.operators import invoices as inv
 from receivables.operators import quality as qa
+from receivables.operators import reconciliation as rec
 from receivables.operators import rollups as ru
 from receivables.operators import staffing as stf
 from receivables.operators import status_log as log
@@ -434,3 +435,30 @@ def labelled_report_export(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS
     export.write_export(result.reports, out, as_of)
     remove_work_dir(spark, result.work_dir)
     return export.describe_export(spark, out, as_of)
+
+
+def billed_without_assistant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices for months in which the service had no assistant on any day."""
+    t = load_tables(spark, tables_dir)
+    return billing.billed_without_assistant(t.invoices, t.services, t.assignments)
+
+
+def invoice_reconciliation(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """Invoices and amounts by the report they reached, or why they reached none."""
+    t = load_tables(spark, tables_dir)
+    return rec.invoice_reconciliation(t.invoices, t.payers, t.services, as_of)
+
+
+def receivables_rollforward(
+    spark: SparkSession, tables_dir: str, first_month=REPLAY_FIRST_MONDAY, last_month=REPLAY_LAST_MONDAY
+) -> DataFrame:
+    """Each payer's pending balance month by month: opening, added, collected, gone otherwise and closing."""
+    t = load_tables(spark, tables_dir)
+    return log.receivables_rollforward(
+        t.invoices, t.payers, t.services, load_status_log(spark, tables_dir), first_month, last_month
+    )
+
+
+def status_flow(spark: SparkSession, tables_dir: str, as_of=REPLAY_AS_OF) -> DataFrame:
+    """How long invoices stay in each status and which one follows."""
+    return log.status_flow(load_status_log(spark, tables_dir), as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivables.functions import text as X
+from receivables.operators import staffing as stf
 
 # A billed month as text: two digits from 01 to 12, a slash, and a year other than 0000.
 MONTH_PATTERN = r"\A(0[1-9]|1[0-2])/(?!0000)[0-9]{4}\z"
@@ -69,3 +70,37 @@ def double_billed_months(invoices: DataFrame, *, cancelled_statuses: Iterable[st
         "service_id", "month", F.col("claimed_amount").alias("amount"), "invoices", "credit_notes",
         (F.col("claimed_amount") * excess).cast("decimal(28,2)").alias("excess_amount"), "invoice_keys",
     )
+
+
+def billed_without_assistant(
+    invoices: DataFrame,
+    services: DataFrame,
+    assignments: DataFrame,
+    *,
+    excluded_service_types: Iterable[str] = stf.EXCLUDED_SERVICE_TYPES,
+    excluded_student_ids: Iterable[int] = stf.EXCLUDED_STUDENT_IDS,
+    cancelled_statuses: Iterable[str] = CANCELLED_STATUSES,
+) -> DataFrame:
+    """Invoices for months in which the service had no assistant on any day.
+
+    Periods with an assistant do not overlap, so only the last one that starts by the
+    end of a month can reach into it. Billed months and periods are put in one order
+    per service to find it; the invoices join afterwards, so they add no rows there.
+    """
+    staffed = services.where(
+        ~X.matches_any("service_type", excluded_service_types) & ~F.col("student_id").isin(*excluded_student_ids)
+    ).select("service_id")
+    billed = billed_months(invoices, "invoice_key", "invoice_no", "payer_id", "amount", cancelled_statuses=cancelled_statuses)
+    months = billed.select("service_id", "month").distinct().join(staffed, "service_id", "left_semi")
+    periods = stf.staffing_coverage_intervals(assignments, services).select(
+        "service_id", F.col("covered_from").alias("day"), F.lit(None).cast("date").alias("month"),
+        F.coalesce("covered_to", F.lit(stf.OPEN_END).cast("date")).alias("covered_to"),
+    )
+    in_order = months.select("service_id", F.last_day("month").alias("day"), "month", F.lit(None).cast("date").alias("covered_to")).unionByName(periods)
+    so_far = Window.partitionBy("service_id").orderBy("day", F.col("month").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    uncovered = in_order.withColumn("last_covered_on", F.last("covered_to", ignorenulls=True).over(so_far)).where(
+        F.col("month").isNotNull() & (F.col("last_covered_on").isNull() | (F.col("last_covered_on") < F.col("month")))
+    )
+    return billed.distinct().join(uncovered.select("service_id", "month", "last_covered_on"), ["service_id", "month"]).select(
+        "invoice_key", "invoice_no", "payer_id", "service_id", "amount", "month", "last_covered_on"
+    )

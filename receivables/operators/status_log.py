@@ -189,3 +189,109 @@ def overdue_changes_between_runs(
         "invoice_key", "invoice_no", "payer_id", "amount", change.alias("change"),
         F.when(~pending, F.col("latest.status")).alias("new_status"),
     )
+
+
+# What an invoice is at one moment, from the strongest of the rows recorded for it.
+OTHER_STATE, COLLECTED_STATE, PENDING_STATE = range(3)
+
+
+def receivables_rollforward(
+    invoices: DataFrame,
+    payers: DataFrame,
+    services: DataFrame,
+    status_log: DataFrame,
+    first_month,
+    last_month,
+    *,
+    pending_statuses: Iterable[str] = X.PENDING_STATUSES,
+    collected_statuses: Iterable[str] = X.COLLECTED_STATUSES,
+) -> DataFrame:
+    """Each payer's pending balance month by month: opening, added, collected, gone otherwise and closing.
+
+    An invoice matters only in the months in which its status changed. Those changes are
+    summed per payer and month, and a running sum over a payer's months gives the
+    balances, so no invoice is repeated for the months in which it just stays open.
+    Opening plus added equals collected plus other plus closing.
+    """
+    first, last = (D.to_datetime(m).date().replace(day=1) for m in (first_month, last_month))
+    n_months = (last.year - first.year) * 12 + last.month - first.month + 1
+    if n_months < 1:
+        raise ValueError("the last month is before the first")
+    day = F.col("changed_at").cast("date")
+    within = F.col("changed_at") > F.trunc(day, "month").cast("timestamp_ntz")
+    # The month's end at which a change is first seen, counted from the start of the first month.
+    end = (F.year(day) - first.year) * 12 + F.month(day) - first.month + within.cast("int")
+    pending, collected = (
+        F.coalesce(X.matches_any("status", words), F.lit(False)) for words in (pending_statuses, collected_statuses)
+    )
+    state = F.when(pending, PENDING_STATE).when(collected, COLLECTED_STATE).otherwise(OTHER_STATE)
+    changes = (
+        status_log.where(F.col("changed_at").isNotNull())
+        .select("invoice_key", F.greatest(end, F.lit(0)).alias("end"), (microseconds("changed_at") * 4 + state).alias("mark"), pending.alias("pending"))
+        .where(F.col("end") <= n_months)
+        .groupBy("invoice_key", "end")
+        .agg(F.pmod(F.max("mark"), F.lit(4)).alias("state"), F.max("pending").alias("was_pending"))
+    )
+    before = F.coalesce(F.lag("state").over(Window.partitionBy("invoice_key").orderBy("end")) == PENDING_STATE, F.lit(False))
+    known = (
+        invoices.select("invoice_key", "payer_id", "service_id", F.coalesce("amount", F.lit(0)).alias("amount")).distinct()
+        .join(broadcast_if_small(payers.select("payer_id")), "payer_id", "left_semi")
+        .join(services.select("service_id"), "service_id", "left_semi")
+    )
+    moved = changes.withColumn("before", before).join(known, "invoice_key")
+    open_now, in_month = F.col("state") == PENDING_STATE, F.col("end") > 0
+    parts = {
+        "balance": open_now.cast("int") - F.col("before").cast("int"),
+        "added": (in_month & ~F.col("before") & F.col("was_pending")).cast("int"),
+        "collected": (in_month & (F.col("before") | F.col("was_pending")) & (F.col("state") == COLLECTED_STATE)).cast("int"),
+        "other": (in_month & (F.col("before") | F.col("was_pending")) & (F.col("state") == OTHER_STATE)).cast("int"),
+    }
+    per_end = moved.groupBy("payer_id", "end").agg(
+        *[F.sum(part).alias(f"{name}_invoices") for name, part in parts.items()],
+        *[F.sum(part * F.col("amount")).alias(f"{name}_amount") for name, part in parts.items()],
+    )
+    ends = per_end.select("payer_id").distinct().select("payer_id", F.explode(F.sequence(F.lit(0), F.lit(n_months))).alias("end"))
+    of_payer = Window.partitionBy("payer_id").orderBy("end")
+    out = ends.join(per_end, ["payer_id", "end"], "left").fillna(0)
+    for kind in ("invoices", "amount"):
+        closing = F.sum(f"balance_{kind}").over(of_payer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn(f"closing_{kind}", closing).withColumn(f"opening_{kind}", F.lag(f"closing_{kind}").over(of_payer))
+    columns = [
+        F.col(f"{part}_{kind}").cast(to).alias(f"{part}_{kind}")
+        for part in ("opening", "added", "collected", "other", "closing")
+        for kind, to in (("invoices", "bigint"), ("amount", "decimal(28,2)"))
+    ]
+    month = F.add_months(F.lit(first), F.col("end") - 1).alias("month")
+    return out.where("end > 0 AND opening_invoices + added_invoices > 0").select("payer_id", month, *columns)
+
+
+# Status words told apart in the flow; the first one wins where several are recorded at one time.
+FLOW_STATUSES = ("PENDIENTE", "ANULADA", "COBRADA PARCIAL", "COBRADA TOTAL", "EN PROCESO", "RECHAZADA")
+OTHER_STATUS = "other"
+
+
+def status_flow(status_log: DataFrame, as_of, *, statuses: Iterable[str] = FLOW_STATUSES) -> DataFrame:
+    """How long invoices stay in each status and which one follows.
+
+    A stay is a run of changes to one status, from its first change to the first of
+    the next stay, or to ``as_of``. Of several statuses recorded at one time the one
+    listed first in ``statuses`` counts.
+    """
+    words = [*statuses, OTHER_STATUS]
+    number = F.lit(len(words) - 1)
+    for i, word in reversed(list(enumerate(words[:-1]))):
+        number = F.when(X.matches_any("status", [word]), i).otherwise(number)
+    changes = (
+        status_log.where(F.col("changed_at") <= D.as_of_literal(as_of))
+        .groupBy("invoice_key", "changed_at")
+        .agg(F.min(number).alias("number"))
+    )
+    in_order = Window.partitionBy("invoice_key").orderBy("changed_at")
+    starts = changes.withColumn("before", F.lag("number").over(in_order)).where(~F.col("number").eqNullSafe(F.col("before")))
+    end = F.coalesce(F.lead("changed_at").over(in_order), D.as_of_literal(as_of))
+    days = (microseconds(end) - microseconds("changed_at")) / F.lit(D.MICROSECONDS_PER_DAY)
+    stays = starts.select("number", F.lead("number").over(in_order).alias("following"), days.alias("days"))
+    named = F.array(*map(F.lit, words))
+    return stays.groupBy("number", "following").agg(
+        F.count("*").alias("stays"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days")
+    ).select(F.get(named, F.col("number")).alias("status"), F.get(named, F.col("following")).alias("next_status"), "stays", "avg_days", "max_days")
