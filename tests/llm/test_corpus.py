@@ -194,3 +194,15 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
 @pytest.mark.parametrize("job", ["benchmark_leaks", "personal_identifiers", "source_mix", "quality_verdicts", "similar_documents", "language_scores", "licence_notices"])
 def test_jobs_run_over_a_folder(spark, data_dir, job):
     assert getattr(jobs, job)(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark):
+    rng = random.Random(9)
+    names = ["host", "host_kept", "rules", "kept", "name", "certain", "fraction", "last_rank", "chance", "size", "copies", "target", "document", "with.dot"]
+    rows = [(i, sentence(rng, 40), f"h{i % 3}", *(f"{name}{i}" for name in names)) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{name}` string" for name in names))
+    passed = corpus_pipeline.apply_quality_rules(spark, docs, "")
+    assert passed.columns == docs.columns and sorted(map(tuple, passed.collect())) == rows
+    mixed = corpus_pipeline.mix_sources(spark, docs.withColumn("repeat", docs["doc_id"]), "")
+    assert mixed.columns == [*docs.columns, "repeat"]
+    assert {tuple(r)[:-1] for r in mixed.collect()} <= set(rows)
