@@ -14,10 +14,15 @@ from receivables.llm import identifiers, mixing, rules, similar, tiling
 from receivables.llm.tables import read, written
 
 
+def _carried(documents: DataFrame) -> DataFrame:
+    """What an operator reads, and whole rows in the column ``document``, so that no name clashes with its own."""
+    return documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
+
+
 def apply_quality_rules(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the rules, or whose host does."""
-    rated = written(rules.measured(documents), "rules")
-    return rules.judged(rated).filter("kept").select(*documents.columns)
+    rated = written(rules.measured(_carried(documents)).drop("text"), "rules")
+    return rules.judged(rated).filter("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -37,11 +42,12 @@ def redact_identifiers(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as its source's target asks, numbered by ``repeat``."""
-    sized = mixing.sized(documents)
+    """Each document as often as its source's target asks, numbered by ``repeat``, which replaces a column of that name."""
+    sized = mixing.sized(_carried(documents))
     sizes = written(sized.select("doc_id", "source", "size", "chance"), "sizes")
     mix = mixing.copies(sized, mixing.mix_plan(sizes)).filter("copies > 0")
-    return mix.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("repeat"))
+    repeat = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("number")
+    return mix.select("document", repeat).select("document.*", "number").drop("repeat").withColumnRenamed("number", "repeat")
 
 
 STAGES = [
