@@ -81,15 +81,15 @@ def unparsed_collection_dates(
 ) -> DataFrame:
     """Collected invoices whose submission or payment text has no lenient date."""
     collected = invoices.where(X.is_collected("status", collected_statuses))
-    parts = []
-    for c in ("submitted_on", "paid_on"):
-        bad = ~D.is_blank(c) & D.lenient_date(c).isNull()
-        parts.append(
-            collected.where(bad).select(
-                "invoice_key", "invoice_no", F.lit(c).alias("column_name"), F.col(c).alias("raw_value")
+    texts = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), (~D.is_blank(c) & D.lenient_date(c).isNull()).alias("unread")
             )
-        )
-    return parts[0].unionByName(parts[1]).distinct()
+            for c in ("submitted_on", "paid_on")
+        ]
+    )
+    return collected.select("invoice_key", "invoice_no", F.inline(texts)).where("unread").drop("unread").distinct()
 
 
 # Runs of white space and ASCII punctuation, left out when a status is compared loosely.

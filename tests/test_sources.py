@@ -2,6 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from receivables.sources import jdbc
 from receivables.sources import validation as val
 from receivables.sources.tables import load_tables
 
@@ -31,12 +32,9 @@ def test_null_counts(spark):
 
 
 def test_mysql_source_settings():
-    from receivables.sources import jdbc
-
     # Made-up connection details for the test.
     src = jdbc.mysql_source("db.example", "billing", "reader", "not-a-real-password")
     assert src.url.startswith("jdbc:mysql://db.example:3306/billing?")
     assert "zeroDateTimeBehavior=CONVERT_TO_NULL" in src.url
     assert src.properties["preferTimestampNTZ"] == "true"
-    where = src.case_accent_in.format(column="status", words=jdbc._sql_words(["PENDIENTE", "it's"]))
-    assert where == "status COLLATE utf8mb4_0900_ai_ci IN ('PENDIENTE', 'it''s')"
+    assert jdbc.status_filter(src, ["PENDIENTE", "it's"]) == "status COLLATE utf8mb4_0900_ai_ci IN ('PENDIENTE', 'it''s')"
