@@ -11,17 +11,19 @@ share an element, documents are compared with one leader. What links to a leader
 has joined its component, and only documents of different components are compared
 further.
 
-In a small group, all that remain are compared. A large one can hold many variants
-of one text that are a little too far apart to link. They share nearly all of their
-elements, so they are grouped anew by how they differ from a leader: two of them can
-only link if these differences have much in common, and the changes that each
-variant made on its own rarely do. Short sketches of the differences rule out most
-of the pairs that share too little. What still meets is compared with more leaders
-at a time, until no link between components can be missing.
+Large groups are split by size, as only sets of about the same size can link. In a
+small group, all that remain are compared. A large one can hold many variants of one
+text that are a little too far apart to link. They share nearly all of their elements,
+so they are grouped anew by how they differ from a leader: two of them can only link
+if these differences have much in common, and the changes that each variant made on
+its own rarely do. Short sketches of the differences rule out most of the pairs that
+share too little. What still meets is compared with more leaders at a time, until no
+link between components can be missing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,6 +40,7 @@ from receivables.operators.joins import broadcast_if_small
 _SLOTS = 1 << 19
 _LEADERS = 32
 _SKETCH_BITS = 512
+_BINS = 256
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -53,11 +56,11 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     texts = keyed(documents)
     common = _common(texts, n)
     sets = written(
-        texts.mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "doc_id long, copy int, n_shingles long, set long, first array<long>, second array<long>"),
+        texts.mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "doc_id long, copy int, n_shingles long, set long, first array<long>, second array<long>, bins array<byte>"),
         "sets",
     )
     distinct = written(
-        sets.filter("n_shingles > 0").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("place"), *(F.first(x).alias(x) for x in ("n_shingles", "first", "second"))),
+        sets.filter("n_shingles > 0").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("place"), *(F.first(x).alias(x) for x in ("n_shingles", "first", "second", "bins"))),
         "distinct",
     )
     members = _grouped(texts, distinct, n, percent, common)
@@ -90,6 +93,8 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
     members = F.count("*").over(Window.partitionBy("element"))
     groups = components(links)
     postings = written(_mixed(postings.select("element", "member").unionAll(own), groups).withColumn("members", members), "postings")
+    by_size = _mixed(_by_size(postings.filter(F.col("members") > _LEADERS), percent), groups).withColumn("members", members)
+    postings = written(postings.filter(F.col("members") <= _LEADERS).unionByName(by_size), "postings")
     small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), F.array_repeat(F.lit(0).cast("long"), _SKETCH_BITS // 64).alias("sketch"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
     compared = written(_compared(postings.filter(F.col("members") > _LEADERS), texts, distinct, n, percent, common), "compared")
     links = compared.filter("alike").select("a", "b")
@@ -116,6 +121,17 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
         n_leaders *= 64
 
 
+def _by_size(postings: DataFrame, percent: int) -> DataFrame:
+    """``element, member`` with every element split by the members' sizes.
+
+    Sets that link differ in size by a factor of ``100 / percent`` at most. Bands are as wide as
+    that, and each member is in its own and the next one, so it meets all that it can link with.
+    """
+    width = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9
+    band = F.floor(F.log(F.col("member.n_shingles").cast("double")) / width)
+    return postings.select("element", "member", F.explode(F.array(band, band + 1)).alias("band")).select(F.xxhash64("element", "band").alias("element"), "member")
+
+
 def _mixed(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """``postings`` with each member's ``component``, where an element has several, and a member that leads if that is known."""
     element = Window.partitionBy("element")
@@ -142,12 +158,15 @@ def _compared(postings: DataFrame, texts: DataFrame, distinct: DataFrame, n: int
 def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of ``member`` and ``leader`` that have enough in common, as ``a`` and ``b``.
 
-    Sizes and the second order leave few pairs; only their texts are read again.
+    Sizes, the second order and how the elements spread over bins leave few pairs; only their texts are read again.
     """
     sizes = F.least("member.n_shingles", "leader.n_shingles"), F.greatest("member.n_shingles", "leader.n_shingles")
     pairs = pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
-    one, other = (distinct.select(F.col("set").alias(x), F.col("second").alias(f"second_{x}")) for x in "ab")
-    pairs = written(pairs.join(one, "a").join(other, "b").filter(F.arrays_overlap("second_a", "second_b")).select("a", "b"), "pairs")
+    one, other = (distinct.select(F.col("set").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in ("n_shingles", "second", "bins"))) for x in "ab")
+    # Each element that a bin has more of in one set is missing from the other.
+    apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x)
+    near = apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    pairs = written(pairs.join(one, "a").join(other, "b").filter(F.arrays_overlap("second_a", "second_b") & near).select("a", "b"), "pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * percent
     return written(_with_shingles(pairs, texts, distinct, n).filter(alike).select("a", "b"), "links")
@@ -250,19 +269,20 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     low = np.uint64(6)
     for batch in slices(batches):
-        sizes, sums, orders = [], [], ([], [])
+        sizes, sums, orders, bins = [], [], ([], []), []
         for found in _sets(batch["text"], n):
             size = len(found)
             sizes.append(size)
             sums.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) if size else 0)
+            bins.append(np.minimum(np.bincount((found >> np.uint64(32)).astype(np.int64) % _BINS, minlength=_BINS), 127))
             late = common[found % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58)
             length = size + (-size * percent // 100) + 1  # less what similar sets must share, and one
             for order, hashes in zip(orders, (found, mix(found + np.uint64(1))), strict=True):
                 keys = late | hashes >> low
                 order.append((np.partition(keys, length - 1)[:length] if length < size else keys).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)), *map(_lists, orders)],
-            ["doc_id", "copy", "n_shingles", "set", "first", "second"],
+            [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)), *map(_lists, orders), _lists(bins).cast(pa.list_(pa.int8()))],
+            ["doc_id", "copy", "n_shingles", "set", "first", "second", "bins"],
         )
 
 
