@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from receivables.llm.similar import near_duplicates, without_near_duplicates
+from receivables.llm.similar import _by_size, near_duplicates, without_near_duplicates
 from receivables.llm.words import WORD
 
 
@@ -79,3 +79,13 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, copy int")
     assert sorted((r.doc_id, r.copy) for r in without_near_duplicates(docs).collect()) == [(3, 1), (7, 3), (8, 4)]
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90, 100])
+def test_sets_that_can_link_by_size_meet_in_a_band(spark, percent):
+    members = spark.range(1, 3001).selectExpr("7L AS element", "struct(id AS set, id AS n_shingles) AS member")
+    bands = {}
+    for row in _by_size(members, percent).collect():
+        bands.setdefault(row.member.n_shingles, set()).add(row.element)
+    assert all(bands[size] & bands[min(3000, size * 100 // percent)] for size in range(3000 * percent // 100, 0, -1))
+    assert not bands[10] & bands[3000]
