@@ -29,3 +29,39 @@ def test_redaction_keeps_the_rest_and_all_columns(spark):
     got = redacted(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
     assert got.columns == ["doc_id", "text", "spans"]
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "é <email>, <ip>!", "x"), (1, "é <email>, <ip>!", "x"), (2, "nothing", "y"), (3, None, "z")]
+
+
+def test_every_kind_gains_spans_from_its_surroundings(spark):
+    """Invented identifiers in unusual formats stand where usual ones do; other things stand elsewhere."""
+    seeds = {
+        "write to {} for details": [f"user{i}@mail.example" for i in range(12)],
+        "logged in from {} at noon": [f"10.0.{i}.7" for i in range(12)],
+        "please charge card {} for it": ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "3088000000000009"],
+        "ring her on {} after lunch": [f"+1 555 010 {2000 + i}" for i in range(12)],
+    }
+    unusual = {"write to {} for details": "jane [at] mail [dot] com", "logged in from {} at noon": "fe80::1", "please charge card {} for it": "4111-xxxx-1112", "ring her on {} after lunch": "(555) 010 9999"}
+    rows = [frame.format(value) for frame, values in seeds.items() for value in values]
+    hidden = len(rows)
+    rows += [f"Words before; {frame.format(unusual[frame])}, and after." for frame in seeds]
+    rows += ["the 12 of us [all] left at 10:30 for lunch", "write to him for details", "section 4.2 holds (see note) 17 items"]
+    found = find_identifiers(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    got = {r.doc_id: [(s.kind, s.known, rows[r.doc_id][s.start : s.end]) for s in r.spans] for r in found}
+    for i, frame in enumerate(seeds):
+        assert got[hidden + i] == [(i, False, unusual[frame])]
+    assert all(len(got[i]) == 1 and got[i][0][1] for i in range(hidden)) and not any(got[i] for i in range(hidden + 4, len(rows)))
+
+
+def test_found_identifiers_lead_to_new_patterns(spark):
+    rows = ["what is 555-7777 please write"]
+    rows += [f"my number is +1 555 010 {3000 + i} please" for i in range(60)]
+    rows += [f"her number is 555-{i:04} please write back" for i in range(20)]
+    for searches, spans in ((1, 0), (2, 1)):
+        found = find_identifiers(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), searches).collect()
+        assert {r.doc_id: len(r.spans) for r in found}[0] == spans
+    assert find_identifiers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_texts_with_many_numbers(spark):
+    text = " ".join(f"no {i} 555 010 {i % 9000 + 1000}" for i in range(60_000)) + " a" + "b1" * 500_000
+    rows = [(i, f"no +1 555 010 {i + 1000} no") for i in range(9)] + [(100, text)]
+    assert find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).count() == 10
