@@ -38,6 +38,7 @@ from receivables.llm.words import doubled, mix, run_hashes, slices, utf8, words
 from receivables.operators.joins import broadcast_if_small
 
 _SLOTS = 1 << 19
+_PARTS = 64
 _LEADERS = 32
 _SKETCH_BITS = 512
 _BINS = 256
@@ -84,7 +85,8 @@ def without_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80)
 def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """The ``component`` of every set (``node``) that links with another."""
     member = F.struct("set", "n_shingles")
-    postings = distinct.select(member.alias("member"), F.explode("first").alias("element"))
+    # Dealt by element once, for both the leaders and the join with them.
+    postings = distinct.select(member.alias("member"), F.explode("first").alias("element")).repartition("element")
     shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("member").alias("leader")).filter("members > 1").drop("members")
     postings = written(postings.join(shared, "element").filter("member != leader"), "postings")
     # Once each with the first leader it meets: this brings most groups of near copies together.
@@ -161,8 +163,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, p
     Sizes, the second order and how the elements spread over bins leave few pairs; only their texts are read again.
     """
     sizes = F.least("member.n_shingles", "leader.n_shingles"), F.greatest("member.n_shingles", "leader.n_shingles")
-    pairs = pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
-    one, other = (distinct.select(F.col("set").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in ("n_shingles", "second", "bins"))) for x in "ab")
+    pairs = written(pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct(), "candidates")
+    # Most sets are in no pair; the others are looked up first, so that the joins move only them.
+    wanted = broadcast_if_small(written(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted"))
+    paired = written(distinct.select("set", "n_shingles", "second", "bins").join(wanted, "set", "left_semi"), "paired")
+    one, other = (paired.select(F.col("set").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in ("n_shingles", "second", "bins"))) for x in "ab")
     # Each element that a bin has more of in one set is missing from the other.
     apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x)
     near = apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
@@ -254,13 +259,26 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
         for batch in slices(batches):
             found = list(_sets(batch["text"], n))
             counts += np.bincount((np.concatenate(found) % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
-        used = np.flatnonzero(counts)
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["slot", "members"])
-
-    found = texts.mapInArrow(count, "slot long, members long").groupBy("slot").agg(F.sum("members").alias("members")).toArrow()
-    counts = np.zeros(_SLOTS)
-    counts[found["slot"].to_numpy()] = found["members"].to_numpy()
+        yield packed(dict(enumerate(counts.reshape(_PARTS, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, members in zip(batch["part"].to_pylist(), batch["members"], strict=True):
+                sums[part] = sums.get(part, 0) + unpacked(members)
+        yield packed(sums)
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        # All first bytes before all second ones: counts are small, so most of this compresses to nothing.
+        members = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in parts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(members, pa.binary())], ["part", "members"])
+
+    def unpacked(members: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(members.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+    schema = "part int, members binary"
+    found = texts.mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).toArrow().sort_by("part")
+    counts = np.concatenate([unpacked(x) for x in found["members"]]) if len(found) else np.zeros(_SLOTS, np.int64)
     usual = np.median(counts)
     excess = np.maximum(counts - usual - 4 * np.sqrt(usual + 1), 0)
     return np.minimum(np.ceil(np.log2(excess + 1)), 63).astype(np.uint8)
