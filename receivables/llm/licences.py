@@ -78,11 +78,14 @@ def _names(text: str) -> set[str]:
     return {_NAMES[x] for x in found if x in _NAMES} | {re.sub(r"(\.0)+$", "", x) for x in found if x[0].isdigit()}
 
 
-def _cues(sentence: str) -> list[str]:
-    """Words of which a candidate has at least one: all spellings of the licence's name, or else the template's two longest words."""
+def _cues(sentence: str, most_changed: float = 0.34) -> list[str]:
+    """Words of which every candidate has at least one: all spellings of the licence's name, or else the template's
+    longest words, one more than a candidate can lack without too many changes."""
     if name := next((x for x in _NAMES.values() if x in _names(sentence)), None):
         return [word for word, stands_for in _NAMES.items() if stands_for == name]
-    return sorted(set(re.findall(r"[a-z]+", sentence.lower())), key=lambda x: (-len(x), x))[:2]
+    wording = sorted(_words(sentence), key=lambda x: (-len(x), x))
+    most_missing = int(2 * most_changed / (1 + most_changed) * len(wording))
+    return sorted({x[0] for word in wording[: most_missing + 1] if (x := re.search("[a-z]+", word))})
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, texts: Mapping[str, str] = TEXTS, most_changed: float = 0.34) -> DataFrame:
@@ -97,7 +100,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, tex
     """
     templates: dict[str, list] = {}
     for name, sentence in _templates(notices, texts):
-        for word in _cues(sentence):
+        for word in _cues(sentence, most_changed):
             templates.setdefault(word, []).append((name, sentence, _words(sentence), _names(sentence)))
     cues = rf"(?i)\b(?:{'|'.join(sorted(templates))})(?=[0-9]|\b)"
     reach = 2 * max(len(x[1]) for group in templates.values() for x in group)

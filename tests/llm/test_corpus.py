@@ -171,6 +171,17 @@ def test_notices_keep_their_licence_across_lines_and_in_full(spark):
         assert any(re.search(rf"(?i)\b{cue}(?=[0-9]|\b)", sentence) for cue in licences._cues(sentence)), name
 
 
+def test_no_changed_word_hides_a_notice(spark):
+    """Each word of a long sentence is changed in turn, and its longest ones together."""
+    permission = licences.TEXTS["MIT"].split("\n\n")[0]
+    found = permission.split(" ")
+    longest = sorted(set(re.findall("[a-z]+", permission)), key=len)[-8:]
+    texts = [" ".join([*found[:i], "xyz", *found[i + 1 :]]) for i in range(len(found))] + [re.sub("|".join(longest), "xyz", permission), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in licences.find_notices(docs).collect()) == [(i, "MIT") for i in range(len(texts) - 2)]
+    assert licences.find_notices(docs.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rng = random.Random(7)
     clean = [sentence(rng, 80) for _ in range(40)]
