@@ -80,12 +80,14 @@ def _names(text: str) -> set[str]:
 
 def _cues(sentence: str, most_changed: float = 0.34) -> list[str]:
     """Words of which every candidate has at least one: all spellings of the licence's name, or else the template's
-    longest words, one more than a candidate can lack without too many changes."""
+    longest words, one more than a candidate can lack without too many changes. Words of up to four letters, which
+    any text has, only count where the template has no others."""
     if name := next((x for x in _NAMES.values() if x in _names(sentence)), None):
         return [word for word, stands_for in _NAMES.items() if stands_for == name]
     wording = sorted(_words(sentence), key=lambda x: (-len(x), x))
     most_missing = int(2 * most_changed / (1 + most_changed) * len(wording))
-    return sorted({x[0] for word in wording[: most_missing + 1] if (x := re.search("[a-z]+", word))})
+    cues = {x[0] for word in wording[: most_missing + 1] if (x := re.search("[a-z]+", word))}
+    return sorted({x for x in cues if len(x) > 4} or cues)
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, texts: Mapping[str, str] = TEXTS, most_changed: float = 0.34) -> DataFrame:
@@ -96,7 +98,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, tex
     words that differ from it, ignoring case and punctuation, and ``missing`` and
     ``added`` are those words. Sentences with more than ``most_changed`` are no
     notices, nor are those that name another licence, variant or version than the
-    template. Null texts have none; a repeated row is searched each time.
+    template, or that keep none but its shortest words (up to four letters). Null texts have none; a repeated row is searched each time.
     """
     templates: dict[str, list] = {}
     for name, sentence in _templates(notices, texts):
