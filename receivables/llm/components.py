@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivables.llm.tables import written
+from receivables.llm.tables import only_results_stay, written
 
 # Links that a task contracts at a time, which bounds its memory.
 _LINKS = 1 << 20
 
 
+@only_results_stay
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``): the smallest node that it reaches.
 

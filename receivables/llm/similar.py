@@ -4,7 +4,9 @@ Two sets that are similar enough share one of the first elements of any common
 order, if a prefix of the right length is taken. Several orders make several
 such filters, and a pair must pass all of them before its sets are compared.
 Every order puts elements that many documents share last, so that a common
-passage brings no pairs together.
+passage brings no pairs together. The first one begins with elements of rare words:
+two texts that have nothing to do with each other hardly ever share one, however many
+texts there are.
 
 Copies fall together first, as they have the same set. Within the groups that
 share an element, documents are compared with one leader. What links to a leader
@@ -33,8 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivables.llm.components import components
-from receivables.llm.tables import keyed, same_document, written
-from receivables.llm.words import doubled, mix, run_hashes, slices, utf8, words
+from receivables.llm.tables import keyed, only_results_stay, same_document, written
+from receivables.llm.words import Words, doubled, mix, run_hashes, slices, utf8, words
 from receivables.operators.joins import broadcast_if_small
 
 _SLOTS = 1 << 19
@@ -44,6 +46,7 @@ _SKETCH_BITS = 512
 _BINS = 256
 
 
+@only_results_stay
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, copy, n_shingles, component_id`` for each document.
 
@@ -55,16 +58,13 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     the largest.
     """
     texts = keyed(documents)
-    common = _common(texts, n)
+    common, rare = _common(texts, n)
     sets = written(
-        texts.mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "doc_id long, copy int, n_shingles long, set long, first array<long>, second array<long>, bins array<byte>"),
+        texts.mapInArrow(partial(_prefixes, n=n, percent=percent, common=common, rare=rare), "doc_id long, copy int, n_shingles long, set long, first array<long>, second array<long>, bins array<byte>"),
         "sets",
     )
-    distinct = written(
-        sets.filter("n_shingles > 0").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("place"), *(F.first(x).alias(x) for x in ("n_shingles", "first", "second", "bins"))),
-        "distinct",
-    )
-    members = _grouped(texts, distinct, n, percent, common)
+    members = _grouped(texts, sets, n, percent, common)
+    sets = written(sets.select("doc_id", "copy", "n_shingles", "set"), "members")
     groups = sets.join(members, sets["set"] == members["node"], "left").select("doc_id", "copy", "n_shingles", F.coalesce("component", "set").alias("group"))
     lowest = groups.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     return (
@@ -73,6 +73,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
 
 
+@only_results_stay
 def without_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents`` that stay when each group of near duplicates keeps its first one."""
     found = written(near_duplicates(documents, n, percent), "near")
@@ -82,15 +83,17 @@ def without_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80)
     return kept.dropDuplicates(["doc_id", "_copy"]).select(*(f"`{x}`" for x in documents.columns))
 
 
-def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+@only_results_stay
+def _grouped(texts: DataFrame, sets: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """The ``component`` of every set (``node``) that links with another."""
     member = F.struct("set", "n_shingles")
     # Dealt by element once, for both the leaders and the join with them.
-    postings = distinct.select(member.alias("member"), F.explode("first").alias("element")).repartition("element")
-    shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.min("member").alias("leader")).filter("members > 1").drop("members")
-    postings = written(postings.join(shared, "element").filter("member != leader"), "postings")
+    postings = sets.select(member.alias("member"), F.explode("first").alias("element")).repartition("element")
+    shared = postings.groupBy("element").agg(F.max("member").alias("last"), F.min("member").alias("leader")).filter("last != leader").drop("last")
+    postings = written(postings.join(shared, "element").filter("member != leader").distinct(), "postings")
+    places = written(sets.filter("n_shingles > 0").groupBy("set").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("place")), "places")
     # Once each with the first leader it meets: this brings most groups of near copies together.
-    links = _verified(postings.groupBy("member").agg(F.min("leader").alias("leader")), texts, distinct, n, percent)
+    links = _verified(postings.groupBy("member").agg(F.min("leader").alias("leader")), texts, sets, places, n, percent)
     own = postings.select("element", F.col("leader").alias("member")).distinct()
     members = F.count("*").over(Window.partitionBy("element"))
     groups = components(links)
@@ -98,7 +101,7 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
     by_size = _mixed(_by_size(postings.filter(F.col("members") > _LEADERS), percent), groups).withColumn("members", members)
     postings = written(postings.filter(F.col("members") <= _LEADERS).unionByName(by_size), "postings")
     small = postings.filter(F.col("members") <= _LEADERS).select("member", F.lit(0).cast("long").alias("changes"), F.array_repeat(F.lit(0).cast("long"), _SKETCH_BITS // 64).alias("sketch"), "element", F.lit(0).cast("long").alias("left"), F.lit(True).alias("leads"))
-    compared = written(_compared(postings.filter(F.col("members") > _LEADERS), texts, distinct, n, percent, common), "compared")
+    compared = _compared(postings.filter(F.col("members") > _LEADERS), texts, places, n, percent, common)
     links = compared.filter("alike").select("a", "b")
     postings = small.unionAll(compared.select(F.struct(F.col("a").alias("set"), "n_shingles").alias("member"), "changes", "sketch", F.inline("places")))
     n_leaders = _LEADERS
@@ -118,7 +121,7 @@ def _grouped(texts: DataFrame, distinct: DataFrame, n: int, percent: int, common
         # Each bit that only one sketch has stands for a shingle, or more, that only one of the two sets has.
         apart = F.aggregate(F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
         pairs = postings.join(leaders, "element").filter("rank > before and component != other and changes >= changes_b").filter(enough & (apart * (100 + percent) <= allowed))
-        links = _verified(pairs, texts, distinct, n, percent)
+        links = _verified(pairs, texts, sets, places, n, percent)
         postings = postings.filter(F.col("rank") > n_leaders).drop("rank", "component")
         n_leaders *= 64
 
@@ -147,17 +150,20 @@ def _mixed(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return found.filter("mixed").select(*postings.columns, "component")
 
 
-def _compared(postings: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+@only_results_stay
+def _compared(postings: DataFrame, texts: DataFrame, places: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """Each member ``a`` with the leader ``b`` of its elements: whether they link, and where to look for other partners."""
     leaders = postings.groupBy("element").agg(F.min("member").alias("leader"))
     pairs = postings.join(leaders, "element").filter("member != leader").select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct()
-    return _with_shingles(written(pairs, "pairs"), texts, distinct, n).mapInArrow(
+    compared = _with_shingles(written(pairs, "pairs"), texts, places, n).mapInArrow(
         partial(_differences, percent=percent, common=common),
         "a long, b long, n_shingles long, alike boolean, changes long, sketch array<long>, places array<struct<element: long, left: long, leads: boolean>>",
     )
+    return written(compared, "compared")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
+@only_results_stay
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, places: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of ``member`` and ``leader`` that have enough in common, as ``a`` and ``b``.
 
     Sizes, the second order and how the elements spread over bins leave few pairs; only their texts are read again.
@@ -166,20 +172,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int, p
     pairs = written(pairs.filter(sizes[0] * 100 >= sizes[1] * percent).select(F.col("member.set").alias("a"), F.col("leader.set").alias("b")).distinct(), "candidates")
     # Most sets are in no pair; the others are looked up first, so that the joins move only them.
     wanted = broadcast_if_small(written(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted"))
-    paired = written(distinct.select("set", "n_shingles", "second", "bins").join(wanted, "set", "left_semi"), "paired")
-    one, other = (paired.select(F.col("set").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in ("n_shingles", "second", "bins"))) for x in "ab")
+    paired = written(sets.filter("second IS NOT NULL").select("set", "n_shingles", "second", "bins").join(wanted, "set", "left_semi").dropDuplicates(["set"]), "paired")
     # Each element that a bin has more of in one set is missing from the other.
     apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x)
     near = apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
-    pairs = written(pairs.join(one, "a").join(other, "b").filter(F.arrays_overlap("second_a", "second_b") & near).select("a", "b"), "pairs")
+    # The short bins go first, so that the long prefixes move only for pairs that they leave.
+    for columns, test in ((["n_shingles", "bins"], near), (["second"], F.arrays_overlap("second_a", "second_b"))):
+        one, other = (paired.select(F.col("set").alias(x), *(F.col(name).alias(f"{name}_{x}") for name in columns)) for x in "ab")
+        pairs = written(pairs.join(one, "a").join(other, "b").filter(test).select("a", "b"), "pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     alike = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * percent
-    return written(_with_shingles(pairs, texts, distinct, n).filter(alike).select("a", "b"), "links")
+    return written(_with_shingles(pairs, texts, places, n).filter(alike).select("a", "b"), "links")
 
 
-def _with_shingles(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, n: int) -> DataFrame:
+def _with_shingles(pairs: DataFrame, texts: DataFrame, places: DataFrame, n: int) -> DataFrame:
     """``a, b, shingles_a, shingles_b`` for each pair of sets."""
-    wanted = distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "place.doc_id", "place.copy")
+    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "place.doc_id", "place.copy")
     wanted = broadcast_if_small(written(wanted, "wanted"))
     shingles = written(
         texts.join(wanted, same_document(texts, wanted)).select("set", "text").mapInArrow(partial(_shingles, n=n), "set long, shingles array<long>").dropDuplicates(["set"]),
@@ -235,30 +243,37 @@ def _differences(batches: Iterator[pa.RecordBatch], percent: int, common: np.nda
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted."""
-    found = words(*utf8(texts), lower=True)
-    levels = doubled(found.hashes, n)
+    return (np.unique(runs) for runs, _ in _runs(words(*utf8(texts), lower=True), n))
+
+
+def _runs(found: Words, n: int, levels: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's shingle hashes in order, and the sums of their words' ``levels``."""
+    hashes = doubled(found.hashes, n)
     at = np.arange(max(0, len(found.hashes) - n + 1))
-    runs = run_hashes(levels, n, at) if len(at) else at
+    runs = run_hashes(hashes, n, at) if len(at) else at
+    sums = np.concatenate([[0], np.cumsum(levels)]) if levels is not None else np.zeros(len(found.hashes) + 1, np.int64)
     for low, high in zip(found.first[:-1], found.first[1:], strict=True):
         if high - low >= n:
-            yield np.unique(runs[low : high - n + 1])
+            yield runs[low : high - n + 1], sums[low + n : high + 1] - sums[low : high - n + 1]
         elif high > low:
-            yield run_hashes(doubled(found.hashes[low:high], int(high - low)), int(high - low), np.zeros(1, np.int64))
+            yield run_hashes(doubled(found.hashes[low:high], int(high - low)), int(high - low), np.zeros(1, np.int64)), sums[high : high + 1] - sums[low]
         else:
-            yield np.zeros(0, np.uint64)
+            yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
-def _common(texts: DataFrame, n: int) -> np.ndarray:
-    """How common the elements of each slot are: 0 for most, more for those that many documents share.
+def _common(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """How common the elements of each slot are: 0 for most, more for those that many documents share. And how common words are.
 
-    It counts all documents in a table of a fixed size. It only shapes the orders, so it decides about speed, not results.
+    It counts all documents in tables of a fixed size. They only shape the orders, so they decide about speed, not results.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLOTS, np.int64)
+        counts = np.zeros((2, _SLOTS), np.int64)
         for batch in slices(batches):
-            found = list(_sets(batch["text"], n))
-            counts += np.bincount((np.concatenate(found) % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
+            found = words(*utf8(batch["text"]), lower=True)
+            shingles = np.concatenate([np.unique(runs) for runs, _ in _runs(found, n)])
+            for row, hashes in zip(counts, (shingles, found.hashes), strict=True):
+                row += np.bincount((hashes % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
         yield packed(dict(enumerate(counts.reshape(_PARTS, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,28 +293,39 @@ def _common(texts: DataFrame, n: int) -> np.ndarray:
 
     schema = "part int, members binary"
     found = texts.mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).toArrow().sort_by("part")
-    counts = np.concatenate([unpacked(x) for x in found["members"]]) if len(found) else np.zeros(_SLOTS, np.int64)
+    counts, seen = np.concatenate([unpacked(x) for x in found["members"]]).reshape(2, -1) if len(found) else np.zeros((2, _SLOTS), np.int64)
     usual = np.median(counts)
     excess = np.maximum(counts - usual - 4 * np.sqrt(usual + 1), 0)
-    return np.minimum(np.ceil(np.log2(excess + 1)), 63).astype(np.uint8)
+    return np.minimum(np.ceil(np.log2(excess + 1)), 63).astype(np.uint8), np.log2(seen + 1).astype(np.float32)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    low = np.uint64(6)
+def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray, rare: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's set; its prefixes and bins only where the task has not met the same set before."""
+    met: set[int] = set()
+    # Levels in whole steps, so that equal shingles have equal sums; 255 is the most that a sum can reach.
+    rare = np.floor(rare * (255 / n / max(1, rare.max()))).astype(np.int64)
     for batch in slices(batches):
-        sizes, sums, orders, bins = [], [], ([], []), []
-        for found in _sets(batch["text"], n):
-            size = len(found)
+        sizes, sums, lists = [], [], ([], [], [])
+        found = words(*utf8(batch["text"]), lower=True)
+        for runs, levels in _runs(found, n, rare[found.hashes % np.uint64(_SLOTS)]):
+            shingles, at = np.unique(runs, return_index=True)
+            size = len(shingles)
             sizes.append(size)
-            sums.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) if size else 0)
-            bins.append(np.minimum(np.bincount((found >> np.uint64(32)).astype(np.int64) % _BINS, minlength=_BINS), 127))
-            late = common[found % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58)
+            sums.append(int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) if size else 0)
+            if not size or sums[-1] in met:
+                for column in lists:
+                    column.append(None)
+                continue
+            met.add(sums[-1])
+            late = common[shingles % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58)
             length = size + (-size * percent // 100) + 1  # less what similar sets must share, and one
-            for order, hashes in zip(orders, (found, mix(found + np.uint64(1))), strict=True):
-                keys = late | hashes >> low
-                order.append((np.partition(keys, length - 1)[:length] if length < size else keys).view(np.int64))
+            orders = levels[at].astype(np.uint64) << np.uint64(50) | shingles >> np.uint64(14), mix(shingles + np.uint64(1)) >> np.uint64(6)
+            for column, order in zip(lists, orders, strict=False):
+                keys = late | order
+                column.append((np.partition(keys, length - 1)[:length] if length < size else keys).view(np.int64))
+            lists[2].append(np.minimum(np.bincount((shingles >> np.uint64(32)).astype(np.int64) % _BINS, minlength=_BINS), 127))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)), *map(_lists, orders), _lists(bins).cast(pa.list_(pa.int8()))],
+            [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)), *map(_lists, lists[:2]), _lists(lists[2]).cast(pa.list_(pa.int8()))],
             ["doc_id", "copy", "n_shingles", "set", "first", "second", "bins"],
         )
 
@@ -310,6 +336,7 @@ def _shingles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch["set"], found], ["set", "shingles"])
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int64)))
+def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([0 if x is None else len(x) for x in arrays])]).astype(np.int32)
+    values = np.concatenate([np.zeros(0, np.int64), *(x for x in arrays if x is not None)]).astype(np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([x is None for x in arrays], pa.bool_()))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivables.session import new_work_dir
+from receivables.session import new_work_dir, remove_work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders that the innermost running function of `only_results_stay` has written.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +30,37 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_results_stay(function: Callable) -> Callable:
+    """Remove the tables that a call of ``function`` wrote, but for those that its results read.
+
+    It returns one table or several; nothing else may still read what it wrote.
+    """
+
+    @wraps(function)
+    def call(*args, **kwargs):
+        outer, made = _made.get(), []
+        token = _made.set(made)
+        try:
+            results = function(*args, **kwargs)
+        finally:
+            _made.reset(token)
+        tables = results if isinstance(results, tuple) else (results,)
+        read = {file.rsplit("/", 2)[-2] for table in tables for file in table.inputFiles()}
+        for path in made:
+            if path.rsplit("/", 1)[1] not in read:
+                remove_work_dir(tables[0].sparkSession, path)
+            elif outer is not None:
+                outer.append(path)
+        return results
+
+    return call
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``copy``, a hash of the text: rows that share an id but not a text stay apart."""
     return documents.select(F.col("doc_id").cast("long"), F.col("text"), F.hash("text").alias("copy"))

@@ -2,10 +2,14 @@
 
 import random
 import re
+from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from receivables.llm.similar import _by_size, near_duplicates, without_near_duplicates
+from receivables.llm.similar import _by_size, _common, _prefixes, near_duplicates, without_near_duplicates
+from receivables.llm.tables import keyed
 from receivables.llm.words import WORD
 
 
@@ -89,3 +93,23 @@ def test_sets_that_can_link_by_size_meet_in_a_band(spark, percent):
         bands.setdefault(row.member.n_shingles, set()).add(row.element)
     assert all(bands[size] & bands[min(3000, size * 100 // percent)] for size in range(3000 * percent // 100, 0, -1))
     assert not bands[10] & bands[3000]
+
+
+def test_only_tables_that_the_result_reads_stay(spark, rows):
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")) / "receivables"
+    tables = lambda: {x.name for x in root.glob("*")} | {x.name for x in (root.parent.parent / "receivables").glob("*")}
+    before = tables()
+    found = near_duplicates(spark.createDataFrame(rows[:60], "doc_id long, text string"))
+    assert {x.split("-")[0] for x in tables() - before} <= {"members", "nodes"}
+    assert found.count() == 60
+
+
+def test_texts_that_share_only_usual_words_have_no_element_in_common(spark):
+    """Invented texts from ten usual words, each with some words of its own."""
+    rng = random.Random(5)
+    texts = [" ".join(f"own{i}x{at}" if at % 9 == 0 else rng.choice("abcdefghij") for at in range(90)) for i in range(200)]
+    texts = keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    common, rare = _common(texts, 3)
+    schema = "doc_id long, copy int, n_shingles long, set long, first array<long>, second array<long>, bins array<byte>"
+    sets = texts.mapInArrow(partial(_prefixes, n=3, percent=90, common=common, rare=rare), schema)
+    assert sets.select(F.explode("first").alias("element")).groupBy("element").count().filter("count > 1").isEmpty()
