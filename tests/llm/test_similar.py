@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from receivables.llm import tables
 from receivables.llm.similar import _by_size, _common, _prefixes, near_duplicates, without_near_duplicates
 from receivables.llm.tables import keyed
 from receivables.llm.words import WORD
+from receivables.session import new_work_dir
 
 
 def brute(rows, n, percent):
@@ -95,12 +97,12 @@ def test_sets_that_can_link_by_size_meet_in_a_band(spark, percent):
     assert not bands[10] & bands[3000]
 
 
-def test_only_tables_that_the_result_reads_stay(spark, rows):
-    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")) / "receivables"
-    tables = lambda: {x.name for x in root.glob("*")} | {x.name for x in (root.parent.parent / "receivables").glob("*")}
-    before = tables()
+def test_only_tables_that_the_result_reads_stay(spark, rows, monkeypatch):
+    made = []
+    monkeypatch.setattr(tables, "new_work_dir", lambda *args: made.append(new_work_dir(*args)) or made[-1])
     found = near_duplicates(spark.createDataFrame(rows[:60], "doc_id long, text string"))
-    assert {x.split("-")[0] for x in tables() - before} <= {"members", "nodes"}
+    stay = [path for path in made if Path(path.removeprefix("file:")).exists()]
+    assert sorted(path.rsplit("/", 1)[1].split("-")[0] for path in stay) == ["members", "nodes"]
     assert found.count() == 60
 
 
