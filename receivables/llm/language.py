@@ -4,13 +4,16 @@ Two bigram models are counted alike, one on the target documents and one on all.
 Every word and word pair has its own count. Documents are dealt into chunks, and
 each chunk asks for the counts of its distinct words and pairs: Spark brings all
 questions about one key together, sums them, and sends the sums back to the
-chunks that asked. No task holds a whole model. A document's score is its mean
-loss a word under the target model less that under the background. Its own words
-are taken out of both models first, so no document vouches for itself.
+chunks that asked. Halves of the key range take turns, so that only half of the
+questions are on disk at a time. No task holds a whole model. A document's score is
+its mean loss a word under the target model less that under the background. Its own
+words are taken out of both models first, so no document vouches for itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +24,7 @@ from receivables.llm.tables import written
 from receivables.llm.words import pair, utf8, words
 
 CHUNK_BYTES = 3 << 20
+_TURNS = 2
 
 
 def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +55,14 @@ def _targets(chunk: pa.Table) -> np.ndarray:
 _COUNTS = "everywhere binary, in_target binary"
 
 
-def _questions(chunk: pa.Table, n_shares: int) -> pa.Table:
-    """The chunk's distinct keys with its own counts, in one row for each share of the key range."""
+def _questions(chunk: pa.Table, n_shares: int, turn: range) -> pa.Table:
+    """The chunk's distinct keys with its own counts, in one row for each share of the key range that has its ``turn``."""
     keys, first = _keys(chunk["text"])
-    distinct, place = np.unique(keys, return_inverse=True)
     target = np.tile(np.repeat(_targets(chunk), np.diff(first)), 3)
+    share = (keys >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32)
+    asked = (share >= turn.start) & (share < turn.stop)
+    target = target[asked]
+    distinct, place = np.unique(keys[asked], return_inverse=True)
     counts = [np.bincount(x, minlength=len(distinct)) for x in (place, place[target])]
     shares, begin = np.unique((distinct >> np.uint64(32)) * np.uint64(n_shares) >> np.uint64(32), return_index=True)
     parts = [slice(*x) for x in zip(begin, [*begin, len(distinct)][1:], strict=True)]
@@ -93,8 +100,13 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, chunk_byte
     marks = target.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("mark")).filter("doc_id IS NOT NULL")
     dealt_by = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     texts = texts.union(marks).withColumn("chunk", F.pmod(dealt_by, F.lit(n_chunks)))
-    asked = texts.groupBy("chunk").applyInArrow(lambda chunk: _questions(chunk, n_chunks), f"chunk long, share long, keys binary, {_COUNTS}")
-    answered = written(asked.groupBy("share").applyInArrow(_answers, f"chunk long, share long, {_COUNTS}, n_distinct long, n_everywhere long, n_in_target long"), "counts")
+
+    def counted(turn: range) -> DataFrame:
+        asked = texts.groupBy("chunk").applyInArrow(lambda chunk: _questions(chunk, n_chunks, turn), f"chunk long, share long, keys binary, {_COUNTS}")
+        return written(asked.groupBy("share").applyInArrow(_answers, f"chunk long, share long, {_COUNTS}, n_distinct long, n_everywhere long, n_in_target long"), "counts")
+
+    turns = [range(n_chunks * i // _TURNS, n_chunks * (i + 1) // _TURNS) for i in range(_TURNS)]
+    answered = reduce(DataFrame.union, [counted(turn) for turn in turns if turn])
     n_distinct, *totals = (x or 0 for x in answered.agg(F.sum("n_distinct"), F.sum("n_everywhere"), F.sum("n_in_target")).first())
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:

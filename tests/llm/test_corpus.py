@@ -140,6 +140,15 @@ def test_losses_match_plain_counts_of_words_and_pairs(spark):
             assert got[i].target_loss == pytest.approx(loss(i, set(range(50)) - {i}))
 
 
+def test_only_half_of_the_counts_are_asked_for_at_a_time(spark, monkeypatch):
+    tables, written = [], language.written
+    monkeypatch.setattr(language, "written", lambda df, purpose: tables.append(written(df, purpose)) or tables[-1])
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(id, id + 40), x -> hash(x))) AS text")
+    assert language.cross_entropy_difference(docs, docs.filter("doc_id < 50"), 20_000).count() == 200
+    shares = [{r.share for r in table.select("share").distinct().collect()} for table in tables]
+    assert len(shares) == 2 and not shares[0] & shares[1] and abs(len(shares[0]) - len(shares[1])) <= 1
+
+
 def test_notices_are_confirmed_by_wording(spark):
     texts = {
         1: "Some words. Licensed under the Apache License, Version 2.0. More.",
