@@ -106,6 +106,8 @@ def _seeds(text: str) -> Iterator[dict]:
 def _fillers(text: str, wanted: Callable[[str], bool]) -> Iterator[dict]:
     """What stands in one of the ``wanted`` patterns and overlaps no identifier in a fixed format.
     A pattern takes the shortest filler around a mark."""
+    if not _MARK.search(text):
+        return
     around, before, taken = _Surroundings(text), -1, None
     for mark in _MARK.finditer(text):
         marked = bisect_right(around.starts, mark.start()) - 1
@@ -151,13 +153,11 @@ def _mentions(documents: DataFrame, find: Callable[[str], Iterator[dict]]) -> Da
     return keyed(documents).mapInArrow(extract, _MENTIONS)
 
 
-def _filter_of(patterns: DataFrame) -> Callable[[str], bool] | None:
+def _filter_of(patterns: DataFrame) -> Callable[[str], bool]:
     """A test that every pattern passes, and the word before its slot; few other texts do. Its size is fixed (2 MB)."""
     keys = patterns.select(F.explode(F.array("pattern", F.regexp_extract("pattern", r"([^ _]*)_", 1))).alias("key"))
     bit = keys.select((F.crc32(F.col("key").cast("binary")) % _BITS + 1).alias("bit"))
     parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    if not parts:
-        return None
     bits = bytearray(_BITS // 8)
     for part in parts:
         bits[(part["part"] - 1) * len(part["bits"]) : part["part"] * len(part["bits"])] = part["bits"]
@@ -195,12 +195,13 @@ def find_identifiers(documents: DataFrame, searches: int = 2, rounds: int = 3, c
     known = written(edges(found.select(F.inline("mentions"))).distinct(), "seeds")
     # Fewer fillers can't make a pattern sure enough, whatever else fills it.
     fewest = confidence / (1 - confidence)
-    sure, added = known, None
+    sure, added, searched = known, None, 0
     for _ in range(searches):
         patterns = written(sure.groupBy("kind", "pattern").agg(F.count("*").alias("n")).filter(F.col("n") >= fewest).select("kind", "pattern"), "patterns")
-        wanted = _filter_of(patterns)
-        if wanted is None:
+        # Patterns are only ever added. With no new one, another search would find the same again.
+        if (n_patterns := patterns.count()) == searched:
             break
+        searched, wanted = n_patterns, _filter_of(patterns)
         fillers = written(_mentions(documents, lambda text, wanted=wanted: _fillers(text, wanted)).select("doc_id", "copy", F.inline("mentions")), "fillers").drop("kind")
         filled = fillers.select("value", F.explode("patterns").alias("pattern")).distinct().join(patterns, "pattern").select("kind", "value", F.lit(False).alias("known"), "pattern")
         seeds = known.select("kind", "value", F.lit(True).alias("known"), "pattern")

@@ -2,6 +2,7 @@
 
 import re
 
+from receivables.llm import identifiers
 from receivables.llm.identifiers import find_identifiers, known_identifiers, redacted
 
 
@@ -65,3 +66,15 @@ def test_long_texts_with_many_numbers(spark):
     text = " ".join(f"no {i} 555 010 {i % 9000 + 1000}" for i in range(60_000)) + " a" + "b1" * 500_000
     rows = [(i, f"no +1 555 010 {i + 1000} no") for i in range(9)] + [(100, text)]
     assert find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).count() == 10
+
+
+def test_texts_are_searched_only_where_something_new_can_stand(spark, monkeypatch):
+    """Texts without a digit, at sign or bracket aren't split; without a new pattern the texts aren't read again."""
+    with monkeypatch.context() as patched:
+        patched.setattr(identifiers, "_Surroundings", None)
+        assert list(identifiers._fillers("plain words and nothing else", lambda key: True)) == []
+    searches, filter_of = [], identifiers._filter_of
+    monkeypatch.setattr(identifiers, "_filter_of", lambda patterns: searches.append(1) or filter_of(patterns))
+    rows = [(i, f"Please call us +1 555 010 {1000 + i} today") for i in range(6)]
+    assert find_identifiers(spark.createDataFrame(rows, "doc_id long, text string"), searches=5).count() == 6
+    assert len(searches) == 1
